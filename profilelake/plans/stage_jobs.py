@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profilelake.plans import export_jobs, profile_jobs, stages
+from profilelake.plans import export_jobs, profile_jobs, reports, stages
 from profilelake.session import fresh_path
-from profilelake.sources.tables import read_table
+from profilelake.sources.tables import read_table, read_text, write_text
 
 
 def _lake_from_records(spark: SparkSession, folder: str) -> stages.Lake:
@@ -67,3 +67,12 @@ def pipeline_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     return stages.run_pipeline_from_lines(
         spark, export_jobs.export_lines(spark, folder), lake, fresh_path(spark, "reports")
     )
+
+
+def card_share_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The Q2 sentence published as a text folder, read back: one line, or none when the
+    share is null."""
+    path = fresh_path(spark, "q2-text")
+    share = reports.card_share(profile_jobs.deduplicated(spark, folder))
+    write_text(reports.card_share_sentence(share), path)
+    return read_text(spark, path)

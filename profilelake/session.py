@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
     Jobs that materialise intermediate results write under it, so that a lost executor never
-    takes a result with it. It must be a folder every executor can reach.
+    takes a result with it. It must be a folder every executor can reach; only a local master
+    gets a fresh local folder when none is configured.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -19,6 +21,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local master runs every executor on this machine, so a local folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="profilelake-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint folder is set: configure spark.checkpoint.dir with a folder shared "
