@@ -100,6 +100,16 @@ DROP_SCHEMA = T.StructType(
     ]
 )
 
+# The fixed schema of Spark's binaryFile reader, which a file stream must declare.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 ARCHIVE_LINE_SCHEMA = T.StructType(
     [
         T.StructField("archive", T.StringType(), True),

@@ -23,7 +23,7 @@ from profilelake.functions import exact_sum
 from profilelake.operators.columns import conform
 from profilelake.operators.quality import missing_counts
 from profilelake.plans import reports
-from profilelake.schema import BRONZE_COLUMNS, DROP_SCHEMA, LINE_SCHEMA, PROFILE_COLUMNS
+from profilelake.schema import BINARY_FILE_SCHEMA, BRONZE_COLUMNS, DROP_SCHEMA, LINE_SCHEMA, PROFILE_COLUMNS
 from profilelake.sources.archives import read_archives
 from profilelake.sources.json_lines import parse_profiles
 
@@ -64,6 +64,7 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     """
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
     )
