@@ -9,7 +9,9 @@ evenly over the partitions.
 
 The range-sorted rows are written once to a table under the session's checkpoint folder; the
 counts and the final ranks are read from it, so both always see the same partition layout, and
-a lost executor cannot change a rank after the fact.
+a lost executor cannot change a rank after the fact. The counts are one row per partition, so
+their offsets are summed on the driver and broadcast back: their size is bounded by the
+partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -40,6 +42,12 @@ def rank_rows(
 
     Rows equal in every key get consecutive, arbitrary positions.
     """
+    return _ranked_with_total(df, order, rank, partitions)[0]
+
+
+def _ranked_with_total(
+    df: DataFrame, order: list[Column], rank: str, partitions: int | None
+) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
@@ -55,12 +63,16 @@ def rank_rows(
     path = fresh_path(spark, "ranked")
     tagged.write.parquet(path)
     stored = spark.read.parquet(path)
-    sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return stored.join(F.broadcast(offsets), "_part").select(
+    sizes = sorted(tuple(r) for r in stored.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for part, rows in sizes:
+        offsets.append((part, total))
+        total += rows
+    table = spark.createDataFrame(offsets, "_part int, _offset bigint")
+    ranked = stored.join(F.broadcast(table), "_part").select(
         (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(rank), *columns
     )
+    return ranked, total
 
 
 def fraction_size(n: int, fraction: float | Fraction) -> int:
@@ -100,8 +112,8 @@ def top_rows(
             ).first()
             if cut is not None:
                 candidates = df.where(F.col(score) >= F.lit(cut))
-    ranked = rank_rows(candidates, order, rank)
-    if candidates is not df and ranked.agg(F.max(rank)).first()[0] < k:
+    ranked, total = _ranked_with_total(candidates, order, rank, None)
+    if candidates is not df and total < k:
         ranked = rank_rows(df, order, rank)
     return ranked.where(F.col(rank) <= k)
 

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profilelake.operators import quality
 from profilelake.sources import archives, json_lines
-from profilelake.sources.tables import load
+from profilelake.sources.tables import load, spread
 
 LINES = "profile_lines"
 DROPS = "profile_drops"
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Extracted export lines: source_file, line_no, line."""
-    return load(spark, folder, LINES)
+    """Extracted export lines: source_file, line_no, line, spread over the cores for parsing."""
+    return spread(load(spark, folder, LINES))
 
 
 def drops(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing folder's file listing: path, modification_time, length, content."""
-    return load(spark, folder, DROPS)
+    """The landing folder's file listing: path, modification_time, length, content, spread over
+    the cores for extraction."""
+    return spread(load(spark, folder, DROPS))
 
 
 def parsed_export_lines(spark: SparkSession, folder: str) -> DataFrame:

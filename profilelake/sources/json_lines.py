@@ -29,42 +29,66 @@ def _is_object(value: Column) -> Column:
     return _kind(value).startswith("OBJECT")
 
 
-def line_structure(line: str | Column = "line") -> tuple[Column, Column, Column]:
-    """(blank, valid, objects) for a JSON line column.
+def _classified(lines: DataFrame, line: str, keep: list[str]) -> DataFrame:
+    """The `keep` columns with the line's structure: _blank, _valid and _objects.
 
-    `objects` is an array of variant objects: empty for a blank line, one null element for a
-    malformed line. The line is parsed wrapped in brackets so that trailing text after a value
-    makes it invalid instead of being ignored.
+    `_objects` is an array of variant objects: empty for a blank line, one null element for a
+    malformed line. The line is parsed wrapped in brackets, so text trailing a value makes it
+    invalid instead of being ignored. Each step is its own projection so that Spark parses a
+    line once, however often the parsed value is used.
     """
-    text = F.col(line) if isinstance(line, str) else line
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    blank = trimmed == ""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
-    top = F.try_variant_get(wrapped, "$", "array<variant>")
-    value = top[0]
-    single = F.size(top) == 1
-    as_array = F.try_variant_get(value, "$", "array<variant>")
-    is_object = trimmed.startswith("{") & trimmed.endswith("}")
-    is_array = trimmed.startswith("[") & trimmed.endswith("]")
-    valid_object = single & is_object
-    valid_array = single & is_array & F.forall(as_array, _is_object)
-    valid = F.coalesce(valid_object | valid_array, F.lit(False))
+    text = F.btrim(F.col(line), F.lit(JSON_WHITESPACE))
+    staged = lines.select(*keep, text.alias("_text"))
+    staged = staged.select(
+        *keep, "_text", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))).alias("_wrapped")
+    )
+    staged = staged.select(
+        *keep, "_text", F.try_variant_get("_wrapped", "$", "array<variant>").alias("_top")
+    )
+    staged = staged.select(
+        *keep,
+        (F.col("_text") == "").alias("_blank"),
+        (F.size("_top") == 1).alias("_single"),
+        (F.col("_text").startswith("{") & F.col("_text").endswith("}")).alias("_braces"),
+        (F.col("_text").startswith("[") & F.col("_text").endswith("]")).alias("_brackets"),
+        F.get("_top", 0).alias("_value"),
+    )
+    staged = staged.select(
+        *keep,
+        "_blank",
+        "_value",
+        F.coalesce(F.col("_single") & F.col("_braces"), F.lit(False)).alias("_is_object"),
+        F.when(F.col("_single") & F.col("_brackets"), F.try_variant_get("_value", "$", "array<variant>")).alias(
+            "_array"
+        ),
+    )
+    valid_array = F.coalesce(F.forall("_array", _is_object), F.lit(False))
+    staged = staged.select(*keep, "_blank", "_value", "_is_object", "_array", valid_array.alias("_valid_array"))
     objects = (
-        F.when(blank, F.array().cast("array<variant>"))
-        .when(valid_object, F.array(value))
-        .when(valid_array, as_array)
+        F.when(F.col("_blank"), F.array().cast("array<variant>"))
+        .when(F.col("_is_object"), F.array("_value"))
+        .when(F.col("_valid_array"), F.col("_array"))
         .otherwise(F.array(F.lit(None).cast("variant")))
     )
-    return blank, valid, objects
+    return staged.select(
+        *keep,
+        F.coalesce(F.col("_blank"), F.lit(False)).alias("_blank"),
+        (F.col("_is_object") | F.col("_valid_array")).alias("_valid"),
+        objects.alias("_objects"),
+    )
+
 
+def field_value(obj: Column, name: str) -> Column:
+    """The variant value of a top-level key of an object; null when the key is absent."""
+    return F.try_variant_get(obj, f"$.{name}", "variant")
 
-def typed_field(obj: Column, name: str, dtype: T.DataType) -> Column:
-    """The field's value when its JSON kind fits the declared type, else null.
+
+def typed_field(value: Column, dtype: T.DataType) -> Column:
+    """A field's variant value as the declared type when its JSON kind fits, else null.
 
     A bigint takes a JSON integer; a double takes any JSON number; a string takes JSON text.
     Absent keys and JSON null give null as well.
     """
-    value = F.try_variant_get(obj, f"$.{name}", "variant")
     kind = _kind(value)
     if isinstance(dtype, T.LongType):
         return F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
@@ -76,9 +100,8 @@ def typed_field(obj: Column, name: str, dtype: T.DataType) -> Column:
     raise TypeError(f"no JSON mapping for {dtype}")
 
 
-def field_kind(obj: Column, name: str, dtype: T.DataType) -> Column:
-    """'absent', 'null', 'wrong_kind' or 'present_ok' for one declared field of an object."""
-    value = F.try_variant_get(obj, f"$.{name}", "variant")
+def field_kind(value: Column, dtype: T.DataType) -> Column:
+    """'absent', 'null', 'wrong_kind' or 'present_ok' for a field's variant value."""
     kind = _kind(value)
     if isinstance(dtype, T.LongType):
         fits = kind == "BIGINT"
@@ -98,13 +121,19 @@ def explode_objects(lines: DataFrame, line: str = "line", keep: list[str] | None
     """One row per parsed object: the `keep` columns, `element` and the variant `obj`.
 
     Blank lines give no row and a malformed line one row with a null `obj`; `element` is the
-    0-based position in an array, 0 otherwise.
+    0-based position in an array, 0 otherwise. The outer explode keeps Catalyst from inferring
+    a filter on the parsed array and pushing it, with the parse, below the projections; the
+    rows without objects are dropped by a filter on the generator's own output instead.
     """
     keep = keep or []
-    _, _, objects = line_structure(line)
-    return lines.select(*keep, F.posexplode(objects).alias("element", "obj")).withColumn(
-        "element", F.col("element").cast("bigint")
-    )
+    classified = _classified(lines, line, keep)
+    exploded = classified.select(*keep, F.posexplode_outer("_objects").alias("element", "obj"))
+    return exploded.where(F.col("element").isNotNull()).withColumn("element", F.col("element").cast("bigint"))
+
+
+def _field_values(objects: DataFrame, keep: list[str]) -> DataFrame:
+    """The `keep` columns and each declared field's variant value, in its own projection."""
+    return objects.select(*keep, *[field_value(F.col("obj"), name).alias(name) for name, _ in PROFILE_FIELDS])
 
 
 def parse_profiles(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -116,15 +145,15 @@ def parse_profiles(lines: DataFrame, line: str = "line", keep: list[str] | None
     """
     keep = keep or []
     objects = explode_objects(lines, line, [c for c in keep if c != "element"])
-    return objects.select(
-        *keep, *[typed_field(F.col("obj"), name, dtype).alias(name) for name, dtype in PROFILE_FIELDS]
-    )
+    values = _field_values(objects, keep)
+    return values.select(*keep, *[typed_field(F.col(name), dtype).alias(name) for name, dtype in PROFILE_FIELDS])
 
 
 def corrupt_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Rows whose line is neither blank nor a JSON object or array of objects, unchanged."""
-    blank, valid, _ = line_structure(line)
-    return lines.where(~blank & ~valid)
+    columns = lines.columns
+    objects = explode_objects(lines, line, columns)
+    return objects.where(F.col("obj").isNull()).select(*columns)
 
 
 def unexpected_fields(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -149,9 +178,8 @@ def field_conformance(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     objects = explode_objects(lines, line).where(F.col("obj").isNotNull())
     outcomes = ["absent", "null", "wrong_kind", "present_ok"]
-    kinds = objects.select(
-        *[field_kind(F.col("obj"), name, dtype).alias(name) for name, dtype in PROFILE_FIELDS]
-    )
+    values = _field_values(objects, [])
+    kinds = values.select(*[field_kind(F.col(name), dtype).alias(name) for name, dtype in PROFILE_FIELDS])
     counts = kinds.agg(
         *[
             F.count_if(F.col(name) == outcome).alias(f"{name}__{outcome}")

@@ -22,6 +22,19 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name))
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a DataFrame with fewer partitions than the cluster has cores over all of them.
+
+    CPU-heavy row work (JSON parsing, archive extraction) on a small table stored as a single
+    Parquet row group would otherwise run in one task. Inputs that already have enough
+    partitions are returned unchanged, so large tables are never shuffled for this.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the folder at `path` with the rows of `df` as unpartitioned Parquet."""
     df.write.mode("overwrite").parquet(path)
