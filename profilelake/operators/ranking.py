@@ -81,6 +81,33 @@ def fraction_size(n: int, fraction: float | Fraction) -> int:
     return (n * exact.numerator) // exact.denominator
 
 
+# Quantiles of the score computed in the same pass as the counts, so a prefilter cut never
+# needs a pass of its own: 0.000, 0.001, ..., 1.000.
+QUANTILE_GRID = [i / 1000 for i in range(1001)]
+
+
+def score_profile(df: DataFrame, score: str) -> list[Column]:
+    """Aggregate expressions for a top-k: rows, scored (non-null scores) and the score's
+    approximate quantiles on QUANTILE_GRID (null when nothing is scored)."""
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.count(score).alias("scored"),
+        F.percentile_approx(score, F.array(*[F.lit(p) for p in QUANTILE_GRID]), _PREFILTER_ACCURACY).alias(
+            "quantiles"
+        ),
+    ]
+
+
+def _cut(k: int, scored: int, quantiles: list | None) -> float | None:
+    """A score at or below the k-th best one, with a margin, from the quantile grid."""
+    if not scored or not quantiles or k >= scored:
+        return None
+    share = 1.0 - k / scored - _PREFILTER_MARGIN
+    if share <= 0:
+        return None
+    return quantiles[int(share * 1000)]
+
+
 def top_rows(
     df: DataFrame,
     score: str,
@@ -88,6 +115,7 @@ def top_rows(
     k: int,
     rank: str = "rank",
     scored_rows: int | None = None,
+    quantiles: list | None = None,
     prefilter: bool = True,
 ) -> DataFrame:
     """The first k rows by `score` descending (nulls last), then `tie_break` ascending (nulls
@@ -96,22 +124,20 @@ def top_rows(
     When k is well below the number of scored rows, an approximate quantile of the score gives
     a cut that keeps every row of the first k plus a margin; only those candidates are ranked.
     Their ranks are exact, because every row ranked above a candidate is itself a candidate. If
-    the cut ever keeps fewer than k rows, all rows are ranked instead.
+    the cut ever keeps fewer than k rows, all rows are ranked instead. Pass `scored_rows` and
+    `quantiles` from a `score_profile` aggregation to save the pass that computes them.
     """
     order = [F.col(score).desc_nulls_last(), F.col(tie_break).asc_nulls_last()]
     if k <= 0:
         return rank_rows(df.limit(0), order, rank)
     candidates = df
     if prefilter:
-        if scored_rows is None:
-            scored_rows = df.where(F.col(score).isNotNull()).count()
-        share = 1.0 - k / scored_rows - _PREFILTER_MARGIN if scored_rows else 0.0
-        if share > 0:
-            (cut,) = df.agg(
-                F.percentile_approx(score, share, _PREFILTER_ACCURACY)
-            ).first()
-            if cut is not None:
-                candidates = df.where(F.col(score) >= F.lit(cut))
+        if scored_rows is None or quantiles is None:
+            profile = df.agg(*score_profile(df, score)).first()
+            scored_rows, quantiles = profile["scored"], profile["quantiles"]
+        cut = _cut(k, scored_rows, quantiles)
+        if cut is not None:
+            candidates = df.where(F.col(score) >= F.lit(cut))
     ranked, total = _ranked_with_total(candidates, order, rank, None)
     if candidates is not df and total < k:
         ranked = rank_rows(df, order, rank)
@@ -125,9 +151,13 @@ def top_fraction(
     fraction: float | Fraction = Fraction(1, 10),
     rank: str = "rank",
 ) -> DataFrame:
-    """The best floor(n x fraction) rows, n counting every row, null scores included."""
-    n, scored = df.agg(F.count(F.lit(1)), F.count(score)).first()
-    return top_rows(df, score, tie_break, fraction_size(n, fraction), rank, scored_rows=scored)
+    """The best floor(n x fraction) rows, n counting every row, null scores included.
+
+    One aggregation sizes the cut; the ranking then reads only the candidates.
+    """
+    profile = df.agg(*score_profile(df, score)).first()
+    k = fraction_size(profile["rows"], fraction)
+    return top_rows(df, score, tie_break, k, rank, scored_rows=profile["scored"], quantiles=profile["quantiles"])
 
 
 def preview(df: DataFrame, order: list[Column], n: int = 20, rank: str = "rank") -> DataFrame:

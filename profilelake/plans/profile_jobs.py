@@ -16,7 +16,8 @@ from profilelake.functions import exact_mean, exact_sum, money_text, ratio, roun
 from profilelake.operators import calibration, columns, quality, ranking, sketches
 from profilelake.plans import reports
 from profilelake.schema import BRONZE_COLUMNS
-from profilelake.sources.tables import load, run_sql
+from profilelake.session import fresh_path
+from profilelake.sources.tables import load, read_table, run_sql, write_table
 
 RECORDS = "profile_records"
 X, Y = "days_since_first_order", "days_since_last_order"
@@ -277,9 +278,17 @@ def campaign_audience_size(spark: SparkSession, folder: str) -> DataFrame:
     return reports.audience_size(deduplicated(spark, folder))
 
 
+def campaign_scores_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores of the distinct male-item buyers, written once under the checkpoint folder
+    so that sizing and ranking the campaign share a single deduplicating shuffle."""
+    path = fresh_path(spark, "campaign-scores")
+    write_table(reports.campaign_scores(deduplicated(spark, folder)), path)
+    return read_table(spark, path)
+
+
 def campaign_audience_report(spark: SparkSession, folder: str) -> DataFrame:
     """Q4: the top tenth of male-item buyers by rounded revenue per item."""
-    audience = reports.campaign_audience(deduplicated(spark, folder))
+    audience = reports.top_campaign(campaign_scores_table(spark, folder))
     return audience.select("customer_id", "avg_cost_spent_by_customer")
 
 

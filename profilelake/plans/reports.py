@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilelake.functions import any_positive, exact_mean, exact_sum, message, money_text, ratio
-from profilelake.operators.ranking import fraction_size, top_rows
+from profilelake.operators.ranking import QUANTILE_GRID, fraction_size, score_profile, top_rows
 
 
 
@@ -121,22 +121,37 @@ def audience_size(silver: DataFrame, fraction: Fraction = CAMPAIGN_FRACTION) ->
 def campaign_audience(
     silver: DataFrame,
     fraction: Fraction = CAMPAIGN_FRACTION,
-    eligible: int | None = None,
-    scored: int | None = None,
+    profile: dict | None = None,
 ) -> DataFrame:
     """Q4. The best floor(n x fraction) male-item buyers by score, ties broken by customer_id:
-    rank, customer_id, avg_cost_spent_by_customer."""
-    scores = campaign_scores(silver)
-    if eligible is None or scored is None:
-        eligible, scored = scores.agg(F.count(F.lit(1)), F.count("avg_cost_spent_by_customer")).first()
-    k = fraction_size(eligible, fraction)
-    return top_rows(scores, "avg_cost_spent_by_customer", "customer_id", k, scored_rows=scored)
+    rank, customer_id, avg_cost_spent_by_customer.
+
+    `profile` holds `eligible`, `scored` and `quantiles` of the scores when a scan already
+    computed them (see `report_scalars`).
+    """
+    return top_campaign(campaign_scores(silver), fraction, profile)
+
+
+def top_campaign(scores: DataFrame, fraction: Fraction = CAMPAIGN_FRACTION, profile: dict | None = None) -> DataFrame:
+    """The campaign cut of `campaign_scores` rows; see `campaign_audience`."""
+    if profile is None:
+        row = scores.agg(*score_profile(scores, "avg_cost_spent_by_customer")).first()
+        profile = {"eligible": row["rows"], "scored": row["scored"], "quantiles": row["quantiles"]}
+    k = fraction_size(profile["eligible"], fraction)
+    return top_rows(
+        scores,
+        "avg_cost_spent_by_customer",
+        "customer_id",
+        k,
+        scored_rows=profile["scored"],
+        quantiles=profile["quantiles"],
+    )
 
 
 def report_scalars(silver: DataFrame) -> DataFrame:
     """One row with every one-number report and the campaign population, from one scan:
     creditcard_revenue, creditcard_revenue_formatted, card_share_pct,
-    avg_revenue_from_ios_android_pc, eligible, scored."""
+    avg_revenue_from_ios_android_pc, and the campaign's eligible, scored and score quantiles."""
     revenue = F.col("revenue")
     total = _card_total(exact_sum(F.when(card_payer(), revenue)))
     score = F.round(ratio("revenue", "items"), 2)
@@ -147,4 +162,7 @@ def report_scalars(silver: DataFrame) -> DataFrame:
         _mean_revenue(exact_mean(F.when(device_user(), revenue))).alias("avg_revenue_from_ios_android_pc"),
         F.count_if(male_buyer()).alias("eligible"),
         F.count_if(male_buyer() & score.isNotNull()).alias("scored"),
+        F.percentile_approx(
+            F.when(male_buyer(), score), F.array(*[F.lit(p) for p in QUANTILE_GRID]), 10_000
+        ).alias("quantiles"),
     )

@@ -251,7 +251,7 @@ def publish_reports(spark: SparkSession, silver: DataFrame, output_root: str) ->
     write_csv(one_row.select("creditcard_revenue_formatted"), out.q1)
     write_text(reports.card_share_sentence(one_row), out.q2)
     write_csv(one_row.select("avg_revenue_from_ios_android_pc"), out.q3)
-    audience = reports.campaign_audience(silver, eligible=scalars["eligible"], scored=scalars["scored"])
+    audience = reports.campaign_audience(silver, profile=scalars.asDict())
     write_csv(audience.orderBy("rank").select("customer_id", "avg_cost_spent_by_customer"), out.q4)
     values = spark.createDataFrame(
         [
