@@ -74,9 +74,12 @@ def last_after_first(
 
 
 def count_violations(df: DataFrame, rule: Column | None = None) -> DataFrame:
-    """One row: violations, the rows for which `rule` is true. Nothing is removed."""
+    """One row: violations, the rows for which `rule` is true. Nothing is removed.
+
+    The rule is a filter, so Catalyst can push it below a deduplication to the scan.
+    """
     rule = last_after_first() if rule is None else rule
-    return df.agg(F.count_if(rule).alias("violations"))
+    return df.where(rule).agg(F.count(F.lit(1)).alias("violations"))
 
 
 def conflicting_ids(df: DataFrame, key: str = "customer_id") -> DataFrame:

@@ -55,10 +55,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Null token for reading: an unquoted empty field becomes it, and only it becomes null, so a
+# quoted empty field reads back as empty text.
+_CSV_NULL_TOKEN = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder written by `write_csv` back with its declared types."""
     return (
         spark.read.option("header", True)
+        .option("nullValue", _CSV_NULL_TOKEN)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
