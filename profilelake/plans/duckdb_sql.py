@@ -253,3 +253,43 @@ SILVER_QUALITY_LOG_SQL = (
     "(SELECT count(*) FILTER (WHERE days_since_last_order > days_since_first_order) FROM silver) "
     "AS violations_after FROM raw, factor"
 )
+
+_DISTINCT_PROFILES = "profiles AS (SELECT DISTINCT * FROM profile_records)"
+
+PAYMENT_METHOD_MIX_SQL = (
+    f"WITH {_DISTINCT_PROFILES}, c AS (SELECT count(*) AS n, "
+    "count(*) FILTER (WHERE cc_payments >= 1) AS cc, count(*) FILTER (WHERE paypal_payments >= 1) AS paypal, "
+    "count(*) FILTER (WHERE afterpay_payments >= 1) AS afterpay, "
+    "count(*) FILTER (WHERE apple_payments >= 1) AS apple FROM profiles) "
+    + " UNION ALL ".join(
+        f"SELECT '{m}' AS method, {m} AS profiles, "
+        + _round(f"100.0::DOUBLE * {m} / nullif(n, 0)::DOUBLE", 2)
+        + " AS share_pct FROM c"
+        for m in ["cc", "paypal", "afterpay", "apple"]
+    )
+)
+
+RETURN_RATE_BY_POPULATION_SQL = (
+    f"WITH {_DISTINCT_PROFILES}, p AS (SELECT * FROM profiles WHERE items IS NOT NULL AND returns IS NOT NULL) "
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS population, count(*) AS profiles, coalesce(sum(items), 0)::BIGINT AS items, "
+        "coalesce(sum(returns), 0)::BIGINT AS returns, "
+        + _round("100.0::DOUBLE * sum(returns) / nullif(sum(items), 0)::DOUBLE", 2)
+        + f" AS return_rate_pct FROM p WHERE {column} > 0"
+        for name, column in [("female", "female_items"), ("male", "male_items"), ("unisex", "unisex_items")]
+    )
+)
+
+CAMPAIGN_AUDIENCE_BY_DEVICE_SQL = (
+    f"WITH {_DISTINCT}, scores AS (SELECT customer_id, CASE WHEN items <> 0 THEN "
+    f"{_round('revenue / items', 2)} END AS avg_cost_spent_by_customer, desktop_orders, android_orders, "
+    "ios_orders FROM distinct_rows WHERE male_items > 0), "
+    f"audience AS (SELECT * FROM scores QUALIFY row_number() OVER ({_CAMPAIGN_ORDER}) "
+    "<= (SELECT count(*) // 10 FROM scores)) "
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS channel, count(*) AS audience_rows, "
+        + _round(f"avg({_exact('avg_cost_spent_by_customer')})", 2)
+        + f" AS mean_score FROM audience WHERE {column} > 0 HAVING count(*) > 0"
+        for name, column in [("desktop", "desktop_orders"), ("android", "android_orders"), ("ios", "ios_orders")]
+    )
+)

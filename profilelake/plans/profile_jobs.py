@@ -337,3 +337,84 @@ def approx_campaign_deciles(spark: SparkSession, folder: str) -> DataFrame:
     scores = reports.campaign_scores(deduplicated(spark, folder))
     deciles = [round(0.1 * i, 1) for i in range(1, 10)]
     return sketches.approx_quantiles(scores, "avg_cost_spent_by_customer", deciles, "score")
+
+
+# Further reports over the same profiles
+
+PAYMENT_METHODS = ["cc_payments", "paypal_payments", "afterpay_payments", "apple_payments"]
+
+
+def distinct_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct raw profile rows, all 41 columns."""
+    return quality.deduplicate(records(spark, folder))
+
+
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment method: profiles, the distinct profiles that used it (flag 1 or more), and
+    share_pct, their percentage of all distinct profiles, to two places."""
+    profiles = distinct_profiles(spark, folder)
+    counts = profiles.agg(
+        F.count(F.lit(1)).alias("_all"), *[F.count_if(F.col(m) >= 1).alias(m) for m in PAYMENT_METHODS]
+    )
+    stacked = ", ".join(f"'{m.removesuffix('_payments')}', `{m}`" for m in PAYMENT_METHODS)
+    return counts.selectExpr("_all", f"stack({len(PAYMENT_METHODS)}, {stacked}) AS (method, profiles)").select(
+        "method",
+        "profiles",
+        F.round(F.try_divide(F.lit(100.0) * F.col("profiles"), F.col("_all").cast("double")), 2).alias("share_pct"),
+    )
+
+
+POPULATIONS = {"female": "female_items", "male": "male_items", "unisex": "unisex_items"}
+
+
+def return_rate_by_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer population (female, male, unisex items > 0): profiles, items, returns and
+    return_rate_pct = 100 x returns / items over distinct profiles with both counts set."""
+    profiles = distinct_profiles(spark, folder).where(F.col("items").isNotNull() & F.col("returns").isNotNull())
+    aggregates = []
+    for name, column in POPULATIONS.items():
+        member = F.col(column) > 0
+        aggregates += [
+            F.count_if(member).alias(f"{name}_profiles"),
+            F.sum(F.when(member, F.col("items"))).alias(f"{name}_items"),
+            F.sum(F.when(member, F.col("returns"))).alias(f"{name}_returns"),
+        ]
+    stacked = ", ".join(f"'{n}', {n}_profiles, {n}_items, {n}_returns" for n in POPULATIONS)
+    rows = profiles.agg(*aggregates).selectExpr(
+        f"stack({len(POPULATIONS)}, {stacked}) AS (population, profiles, items, returns)"
+    )
+    return rows.select(
+        "population",
+        "profiles",
+        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce("returns", F.lit(0)).cast("bigint").alias("returns"),
+        F.round(F.try_divide(F.lit(100.0) * F.col("returns"), F.col("items").cast("double")), 2).alias(
+            "return_rate_pct"
+        ),
+    )
+
+
+DEVICE_CHANNELS = {"desktop": "desktop_orders", "android": "android_orders", "ios": "ios_orders"}
+
+
+def campaign_audience_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """The Q4 audience per device channel: audience rows with any order on that channel (a
+    customer can count in several) and their mean score."""
+    scored = deduplicated(spark, folder).where(reports.male_buyer()).select(
+        "customer_id",
+        F.round(ratio("revenue", "items"), 2).alias("avg_cost_spent_by_customer"),
+        *DEVICE_CHANNELS.values(),
+    )
+    path = fresh_path(spark, "campaign-devices")
+    write_table(scored, path)
+    audience = reports.top_campaign(read_table(spark, path))
+    stacked = ", ".join(f"'{n}', {c}" for n, c in DEVICE_CHANNELS.items())
+    per_channel = audience.selectExpr("avg_cost_spent_by_customer", f"stack({len(DEVICE_CHANNELS)}, {stacked}) AS (channel, orders)")
+    return (
+        per_channel.where(F.col("orders") > 0)
+        .groupBy("channel")
+        .agg(
+            F.count(F.lit(1)).alias("audience_rows"),
+            F.round(exact_mean("avg_cost_spent_by_customer"), 2).cast("double").alias("mean_score"),
+        )
+    )

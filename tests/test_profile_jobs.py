@@ -57,6 +57,9 @@ CASES = [
     (stage_jobs.silver_quality_log, sql.SILVER_QUALITY_LOG_SQL),
     (stage_jobs.gold_from_records, sql.GOLD_VALUES_SQL),
     (stage_jobs.card_share_text, sql.CARD_SHARE_TEXT_SQL),
+    (jobs.payment_method_mix, sql.PAYMENT_METHOD_MIX_SQL),
+    (jobs.return_rate_by_population, sql.RETURN_RATE_BY_POPULATION_SQL),
+    (jobs.campaign_audience_by_device, sql.CAMPAIGN_AUDIENCE_BY_DEVICE_SQL),
 ]
 
 
