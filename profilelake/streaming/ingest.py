@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from profilelake.functions import exact_sum
@@ -161,11 +162,9 @@ def missing_report_so_far(spark: SparkSession, output: str) -> DataFrame:
     summed; zeros before the first batch."""
     names = ["n_rows", "rows_with_missing", *[f"{c}_missing" for c in PROFILE_COLUMNS]]
     schema = T.StructType([T.StructField(n, T.LongType()) for n in names])
-    batches = spark.read.schema(schema).parquet(output) if _exists(spark, output) else spark.createDataFrame([], schema)
+    try:
+        batches = spark.read.schema(schema).parquet(output)
+        batches.schema
+    except AnalysisException:
+        batches = spark.createDataFrame([], schema)
     return batches.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
