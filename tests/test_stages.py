@@ -102,3 +102,16 @@ def test_sql_over_view_leaves_no_view(spark, small, runs):
     results = [profile_jobs.card_revenue_sql(spark, small).first()[0] for _ in range(runs)]
     assert len(set(results)) == 1
     assert spark.catalog.listTables() == []
+
+
+def test_pipeline_on_empty_input(spark, tmp_path):
+    from profilelake.schema import LINE_SCHEMA
+
+    lines = spark.createDataFrame([], LINE_SCHEMA)
+    values = stages.run_pipeline_from_lines(spark, lines, str(tmp_path / "lake"), str(tmp_path / "out"))
+    rows = {(r.report, r["rank"]): r.value for r in values.collect()}
+    assert rows == {("q1", 1): None, ("q2", 1): None, ("q3", 1): None}
+    out = stages.Reports(str(tmp_path / "out"))
+    assert read_text(spark, out.q2).count() == 0
+    log = read_table(spark, stages.Lake(str(tmp_path / "lake")).silver_log).first()
+    assert (log.raw_rows, log.silver_rows, log.slope, log.repaired) == (0, 0, None, False)
