@@ -4,6 +4,8 @@ import random
 from fractions import Fraction
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from profilelake.operators import ranking
@@ -73,3 +75,23 @@ def test_preview_is_the_head_of_the_ranking(scored):
     head = ranking.preview(scored, _order(), 20).collect()
     full = {r["rank"]: (r.score, r.name) for r in ranking.rank_rows(scored, _order()).collect()}
     assert [(r.score, r.name) for r in head] == [full[i] for i in range(1, 21)]
+
+
+_rows = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.sampled_from([0.0, 1.5, 1.5, 2.0, -3.25, 100.0])),
+        st.one_of(st.none(), st.sampled_from(["a", "b", "B", " a", "é", "a "])),
+    ),
+    max_size=60,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=_rows, numerator=st.integers(0, 5))
+def test_top_fraction_property(spark, rows, numerator):
+    frame = spark.createDataFrame(rows, "score double, name string")
+    fraction = Fraction(numerator, 5)
+    got = sorted(ranking.top_fraction(frame, "score", "name", fraction).collect(), key=lambda r: r["rank"])
+    expected = sorted(rows, key=_key)[: len(rows) * numerator // 5]
+    assert [r["rank"] for r in got] == list(range(1, len(expected) + 1))
+    assert [(r.score, r.name) for r in got] == expected
