@@ -31,6 +31,19 @@ _ROW_INDEX_MASK = (1 << 33) - 1
 _PREFILTER_MARGIN = 0.01
 _PREFILTER_ACCURACY = 10_000
 
+# Rows per range partition when the number of rows to rank is known, so partitions stay a few
+# hundred megabytes however large the table; never fewer than the session's shuffle partitions.
+ROWS_PER_RANGE_PARTITION = 2_000_000
+
+
+def range_partitions(spark, expected_rows: int | None = None) -> int:
+    """Range partitions for ranking: the session's shuffle partitions, or more when
+    `expected_rows` would make them larger than ROWS_PER_RANGE_PARTITION rows each."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not expected_rows:
+        return configured
+    return max(configured, -(-expected_rows // ROWS_PER_RANGE_PARTITION))
+
 
 def rank_rows(
     df: DataFrame,
@@ -40,7 +53,8 @@ def rank_rows(
 ) -> DataFrame:
     """Add `rank`, each row's exact 1-based position in the order given by `order`.
 
-    Rows equal in every key get consecutive, arbitrary positions.
+    Rows equal in every key get consecutive, arbitrary positions. `partitions` sets the number
+    of range partitions (default: `range_partitions`).
     """
     return _ranked_with_total(df, order, rank, partitions)[0]
 
@@ -49,7 +63,7 @@ def _ranked_with_total(
     df: DataFrame, order: list[Column], rank: str, partitions: int | None
 ) -> tuple[DataFrame, int]:
     spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or range_partitions(spark)
     columns = df.columns
     salted = df.withColumn("_salt", F.monotonically_increasing_id())
     ordered = salted.repartitionByRange(parts, *order, F.col("_salt")).sortWithinPartitions(
@@ -130,15 +144,18 @@ def top_rows(
     order = [F.col(score).desc_nulls_last(), F.col(tie_break).asc_nulls_last()]
     if k <= 0:
         return rank_rows(df.limit(0), order, rank)
-    candidates = df
+    candidates, expected = df, None
     if prefilter:
         if scored_rows is None or quantiles is None:
             profile = df.agg(*score_profile(df, score)).first()
             scored_rows, quantiles = profile["scored"], profile["quantiles"]
         cut = _cut(k, scored_rows, quantiles)
+        expected = max(k, scored_rows or 0)
         if cut is not None:
             candidates = df.where(F.col(score) >= F.lit(cut))
-    ranked, total = _ranked_with_total(candidates, order, rank, None)
+            expected = k + int(2 * _PREFILTER_MARGIN * scored_rows)
+    spark = df.sparkSession
+    ranked, total = _ranked_with_total(candidates, order, rank, range_partitions(spark, expected))
     if candidates is not df and total < k:
         ranked = rank_rows(df, order, rank)
     return ranked.where(F.col(rank) <= k)

@@ -95,3 +95,10 @@ def test_top_fraction_property(spark, rows, numerator):
     expected = sorted(rows, key=_key)[: len(rows) * numerator // 5]
     assert [r["rank"] for r in got] == list(range(1, len(expected) + 1))
     assert [(r.score, r.name) for r in got] == expected
+
+
+def test_range_partitions_grow_with_known_rows(spark):
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ranking.range_partitions(spark) == configured
+    assert ranking.range_partitions(spark, 10) == configured
+    assert ranking.range_partitions(spark, 10**12) == 10**12 // ranking.ROWS_PER_RANGE_PARTITION
