@@ -40,15 +40,36 @@ def list_drops(spark: SparkSession, folder: str) -> DataFrame:
 def _member_reader(password: bytes | None) -> Callable:
     """A function (path, bytes) -> iterator of (member, encrypted, lines) for one file.
 
-    It yields nothing for a file that is not a complete ZIP archive, and fails, naming the
-    archive but never the password, when an encrypted member cannot be opened.
+    `lines` streams the member's text, split at newlines, so memory stays bounded however large
+    a member is; it must be consumed before the next member is taken. Nothing is yielded for a
+    file that is not a complete ZIP archive. An encrypted member that does not open with the
+    password fails the task, naming the archive but never the password.
     """
 
-    def members(path: str, content: bytes) -> Iterator[tuple[str, bool, list[str]]]:
+    def members(path: str, content: bytes) -> Iterator[tuple[str, bool, Iterator[str]]]:
         import io
         import zipfile
         import zlib
 
+        failures = (RuntimeError, zlib.error, zipfile.BadZipFile, EOFError, NotImplementedError)
+
+        def problem(name: str, encrypted: bool, error: Exception) -> ValueError:
+            if encrypted:
+                return ValueError(f"archive {path}: member {name} does not open with the given passphrase")
+            return ValueError(f"archive {path}: member {name} is damaged: {error}")
+
+        def lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo, encrypted: bool) -> Iterator[str]:
+            try:
+                stream = archive.open(info, pwd=password if encrypted else None)
+            except failures as error:
+                raise problem(info.filename, encrypted, error) from None
+            with stream:
+                try:
+                    for raw in stream:
+                        yield (raw[:-1] if raw.endswith(b"\n") else raw).decode("utf-8", errors="replace")
+                except failures as error:
+                    raise problem(info.filename, encrypted, error) from None
+
         buffer = io.BytesIO(content)
         if not zipfile.is_zipfile(buffer):
             return
@@ -65,23 +86,12 @@ def _member_reader(password: bytes | None) -> Callable:
                     raise ValueError(
                         f"archive {path}: member {info.filename} is encrypted and no passphrase was given"
                     )
-                try:
-                    raw = archive.read(info, pwd=password if encrypted else None)
-                except (RuntimeError, zlib.error, zipfile.BadZipFile) as error:
-                    if encrypted:
-                        raise ValueError(
-                            f"archive {path}: member {info.filename} does not open with the given passphrase"
-                        ) from None
-                    raise ValueError(f"archive {path}: member {info.filename} is damaged: {error}") from None
-                pieces = raw.decode("utf-8", errors="replace").split("\n")
-                if pieces[-1] == "":
-                    pieces.pop()
-                yield info.filename, encrypted, pieces
+                yield info.filename, encrypted, lines(archive, info, encrypted)
 
     return members
 
 
-def _lines_task(password: bytes | None, batch_lines: int) -> Callable:
+def _lines_task(password: bytes | None, batch_lines: int, only_encrypted: bool = False) -> Callable:
     members = _member_reader(password)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,14 +107,16 @@ def _lines_task(password: bytes | None, batch_lines: int) -> Callable:
 
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                for member, _, lines in members(path, bytes(content)):
-                    n = len(lines)
-                    columns["archive"].extend([path] * n)
-                    columns["member"].extend([member] * n)
-                    columns["line_no"].extend(range(1, n + 1))
-                    columns["line"].extend(lines)
-                    if len(columns["line"]) >= batch_lines:
-                        yield flush()
+                for member, encrypted, lines in members(path, bytes(content)):
+                    if only_encrypted and not encrypted:
+                        continue
+                    for line_no, line in enumerate(lines, 1):
+                        columns["archive"].append(path)
+                        columns["member"].append(member)
+                        columns["line_no"].append(line_no)
+                        columns["line"].append(line)
+                        if len(columns["line"]) >= batch_lines:
+                            yield flush()
         if columns["line"]:
             yield flush()
 
@@ -134,12 +146,12 @@ def _inventory_task(password: bytes | None) -> Callable:
                 if not is_zip:
                     rows.append((path, False, None, None, None))
                     continue
-                encrypted, count, lines = False, 0, 0
-                for _, member_encrypted, member_lines in members(path, data):
+                encrypted, count, total = False, 0, 0
+                for _, member_encrypted, lines in members(path, data):
                     encrypted = encrypted or member_encrypted
                     count += 1
-                    lines += len(member_lines)
-                rows.append((path, True, encrypted, count, lines))
+                    total += sum(1 for _ in lines)
+                rows.append((path, True, encrypted, count, total))
             frame = pd.DataFrame(rows, columns=["path", "is_zip", "encrypted", "members", "lines"])
             yield frame.astype({"members": "Int64", "lines": "Int64", "encrypted": "boolean"})
 
@@ -166,23 +178,5 @@ def archive_inventory(drops: DataFrame, passphrase: str | None = None) -> DataFr
 
 def encrypted_lines(drops: DataFrame, passphrase: str | None) -> DataFrame:
     """The lines of encrypted members only, as `read_archives` yields them."""
-    password = archive_password(passphrase)
-    members = _member_reader(password)
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pandas as pd
-
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                for member, encrypted, lines in members(path, bytes(content)):
-                    if encrypted:
-                        yield pd.DataFrame(
-                            {
-                                "archive": path,
-                                "member": member,
-                                "line_no": range(1, len(lines) + 1),
-                                "line": lines,
-                            }
-                        )
-
-    return drops.select("path", "content").mapInPandas(read, ARCHIVE_LINE_SCHEMA)
+    task = _lines_task(archive_password(passphrase), BATCH_LINES, only_encrypted=True)
+    return drops.select("path", "content").mapInPandas(task, ARCHIVE_LINE_SCHEMA)
