@@ -36,13 +36,13 @@ _PREFILTER_ACCURACY = 10_000
 ROWS_PER_RANGE_PARTITION = 2_000_000
 
 
-def range_partitions(spark, expected_rows: int | None = None) -> int:
-    """Range partitions for ranking: the session's shuffle partitions, or more when
-    `expected_rows` would make them larger than ROWS_PER_RANGE_PARTITION rows each."""
+def range_partitions(spark, expected_rows: int | None = None) -> int | None:
+    """An explicit number of range partitions when `expected_rows` needs more than the
+    session's shuffle partitions at ROWS_PER_RANGE_PARTITION rows each; otherwise None, and
+    adaptive execution coalesces the configured partitions to its advisory size."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if not expected_rows:
-        return configured
-    return max(configured, -(-expected_rows // ROWS_PER_RANGE_PARTITION))
+    needed = -(-expected_rows // ROWS_PER_RANGE_PARTITION) if expected_rows else 0
+    return needed if needed > configured else None
 
 
 def rank_rows(
@@ -54,7 +54,8 @@ def rank_rows(
     """Add `rank`, each row's exact 1-based position in the order given by `order`.
 
     Rows equal in every key get consecutive, arbitrary positions. `partitions` sets the number
-    of range partitions (default: `range_partitions`).
+    of range partitions; by default adaptive execution sizes them, which keeps the order because
+    it only merges neighbouring ranges.
     """
     return _ranked_with_total(df, order, rank, partitions)[0]
 
@@ -63,12 +64,11 @@ def _ranked_with_total(
     df: DataFrame, order: list[Column], rank: str, partitions: int | None
 ) -> tuple[DataFrame, int]:
     spark = df.sparkSession
-    parts = partitions or range_partitions(spark)
     columns = df.columns
     salted = df.withColumn("_salt", F.monotonically_increasing_id())
-    ordered = salted.repartitionByRange(parts, *order, F.col("_salt")).sortWithinPartitions(
-        *order, F.col("_salt")
-    )
+    keys = [*order, F.col("_salt")]
+    spread = salted.repartitionByRange(partitions, *keys) if partitions else salted.repartitionByRange(*keys)
+    ordered = spread.sortWithinPartitions(*keys)
     tagged = ordered.select(
         *columns,
         F.spark_partition_id().alias("_part"),

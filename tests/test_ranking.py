@@ -98,7 +98,14 @@ def test_top_fraction_property(spark, rows, numerator):
 
 
 def test_range_partitions_grow_with_known_rows(spark):
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert ranking.range_partitions(spark) == configured
-    assert ranking.range_partitions(spark, 10) == configured
+    assert ranking.range_partitions(spark) is None
+    assert ranking.range_partitions(spark, 10) is None
     assert ranking.range_partitions(spark, 10**12) == 10**12 // ranking.ROWS_PER_RANGE_PARTITION
+
+
+def test_explicit_and_adaptive_range_partitions_agree(scored):
+    adaptive = ranking.rank_rows(scored, _order()).collect()
+    explicit = ranking.rank_rows(scored, _order(), partitions=13).collect()
+    assert sorted((r["rank"], r.score, r.name) for r in adaptive) == sorted(
+        (r["rank"], r.score, r.name) for r in explicit
+    )
