@@ -136,17 +136,57 @@ def _field_values(objects: DataFrame, keep: list[str]) -> DataFrame:
     return objects.select(*keep, *[field_value(F.col("obj"), name).alias(name) for name, _ in PROFILE_FIELDS])
 
 
+# Typed values of one object as Spark's JSON reader yields them; the text fields are read as
+# VARIANT so their JSON kind can still be checked.
+_VALUE_SCHEMA = T.ArrayType(
+    T.StructType(
+        [T.StructField(n, T.VariantType() if isinstance(t, T.StringType) else t) for n, t in PROFILE_FIELDS]
+    )
+)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
+def _variant_values(obj: Column) -> Column:
+    """The struct of `_VALUE_SCHEMA` for one variant object, from the variant alone."""
+    return F.struct(
+        *[
+            (field_value(obj, n) if isinstance(t, T.StringType) else typed_field(field_value(obj, n), t)).alias(n)
+            for n, t in PROFILE_FIELDS
+        ]
+    )
+
+
 def parse_profiles(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Parse JSON lines into the 41 declared profile fields, in export order.
 
     An object gives one row, an array one row per element, a blank line none and a malformed
     line one all-null row. Values of the wrong JSON kind are null; extra fields are dropped.
     The `keep` columns of the line, and `element` when requested, come first.
+
+    The strict variant parse decides what a line is; the typed values of a valid line come from
+    Spark's JSON reader, which is faster than reading 41 fields out of a variant. A valid line
+    on which the two parsers disagree about the objects takes its values from the variant.
     """
     keep = keep or []
-    objects = explode_objects(lines, line, [c for c in keep if c != "element"])
-    values = _field_values(objects, keep)
-    return values.select(*keep, *[typed_field(F.col(name), dtype).alias(name) for name, dtype in PROFILE_FIELDS])
+    carried = [c for c in keep if c != "element"]
+    classified = _classified(lines.withColumnRenamed(line, "_line"), "_line", [*carried, "_line"])
+    staged = classified.select(
+        *carried, "_blank", "_valid", "_objects", F.from_json("_line", _VALUE_SCHEMA, _STRICT_JSON).alias("_parsed")
+    )
+    agree = F.col("_valid") & (F.size("_parsed") == F.size("_objects"))
+    values = (
+        F.when(F.col("_blank"), F.array().cast(_VALUE_SCHEMA))
+        .when(agree, F.col("_parsed"))
+        .when(F.col("_valid"), F.transform("_objects", _variant_values))
+        .otherwise(F.array(F.lit(None).cast(_VALUE_SCHEMA.elementType)))
+    )
+    exploded = staged.select(*carried, F.posexplode_outer(values).alias("element", "_o"))
+    exploded = exploded.where(F.col("element").isNotNull()).withColumn("element", F.col("element").cast("bigint"))
+    fields = []
+    for name, dtype in PROFILE_FIELDS:
+        value = F.col("_o")[name]
+        fields.append((typed_field(value, dtype) if isinstance(dtype, T.StringType) else value).alias(name))
+    return exploded.select(*keep, *fields)
 
 
 def corrupt_lines(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -154,3 +154,26 @@ def test_whole_line_table_quality_reports(line_table):
         row = conformance[name]
         assert (row.absent, row.nulls, row.present_ok) == (absent, nulls, ok), name
         assert row.wrong_kind == len(objects) - absent - nulls - ok
+
+
+def _variant_only(lines):
+    """parse_profiles with every value read from the variant, the path taken when the two
+    parsers disagree about a valid line."""
+    from pyspark.sql import functions as F
+
+    classified = json_lines._classified(lines, "line", [])
+    values = F.when(F.col("_valid"), F.transform("_objects", json_lines._variant_values)).when(
+        ~F.col("_blank"), F.array(F.lit(None).cast(json_lines._VALUE_SCHEMA.elementType))
+    )
+    exploded = classified.select(F.explode(values).alias("_o"))
+    return exploded.select(
+        *[
+            (json_lines.typed_field(F.col("_o")[n], t) if t.typeName() == "string" else F.col("_o")[n]).alias(n)
+            for n, t in PROFILE_FIELDS
+        ]
+    )
+
+
+def test_variant_values_agree_with_the_fast_path(odd_lines, line_table):
+    for lines in (odd_lines, line_table):
+        assert multiset(_variant_only(lines).collect()) == multiset(json_lines.parse_profiles(lines).collect())
