@@ -42,6 +42,27 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def fold_copies_in_batches(df: DataFrame) -> DataFrame:
+    """Drop identical rows within each Arrow batch of every task, before any shuffle.
+
+    Streaming deduplication has no map-side combine, so a row repeated across a third of a
+    micro-batch would otherwise reach one task in full; after this fold, each batch of up to
+    `spark.sql.execution.arrow.maxRecordsPerBatch` rows sends one copy. The fold runs in
+    Arrow's C++ hash grouping (nulls equal), keeps every column's type exactly, and only
+    removes rows a following deduplication would remove anyway.
+    """
+
+    def fold(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
+            yield from distinct.select(table.column_names).to_batches()
+
+    return df.mapInArrow(fold, df.schema)
+
+
 def row_copies(df: DataFrame) -> DataFrame:
     """Each distinct row with `copies`, the number of times it occurs."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))

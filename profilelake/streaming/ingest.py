@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from profilelake.functions import exact_sum
 from profilelake.operators.columns import conform
-from profilelake.operators.quality import missing_counts
+from profilelake.operators.quality import fold_copies_in_batches, missing_counts
 from profilelake.plans import reports
 from profilelake.schema import BINARY_FILE_SCHEMA, BRONZE_COLUMNS, DROP_SCHEMA, LINE_SCHEMA, PROFILE_COLUMNS
 from profilelake.sources.archives import read_archives
@@ -123,15 +123,20 @@ def distinct_profiles(lines: DataFrame, output: str, checkpoint: str, once: bool
     """Append each distinct bronze row the first time it is seen, however often it arrives.
 
     The rows already seen are kept in the state store, which grows with the number of distinct
-    rows; a RocksDB state store keeps it off the JVM heap.
+    rows; a RocksDB state store keeps it off the JVM heap. Copies are folded within each task
+    before the deduplicating shuffle, so a heavily repeated row cannot swamp one task.
     """
-    return _append(bronze_rows(lines).dropDuplicates(), output, checkpoint, once)
+    return _append(_distinct_rows(lines), output, checkpoint, once)
+
+
+def _distinct_rows(lines: DataFrame) -> DataFrame:
+    return fold_copies_in_batches(bronze_rows(lines)).dropDuplicates()
 
 
 def running_card_revenue(lines: DataFrame, output: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Keep a one-row table with creditcard_revenue: the exact revenue total of distinct card
     rows seen so far, rounded to a whole unit."""
-    distinct = bronze_rows(lines).dropDuplicates()
+    distinct = _distinct_rows(lines)
     total = distinct.where(reports.card_payer()).agg(F.round(exact_sum("revenue"), 0).alias("_total"))
     return _replace_each_batch(
         total.select(F.col("_total").cast(T.DoubleType()).alias("creditcard_revenue")), output, checkpoint, once

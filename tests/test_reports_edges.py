@@ -131,3 +131,13 @@ def test_degenerate_fits(spark, points, slope):
     repaired = calibration.repair_unit(df, "y", fitted).collect()
     if not fitted:
         assert [r.y for r in repaired] == [None if y is None else float(y) for _, y in points]
+
+
+def test_folding_copies_keeps_every_distinct_row(spark, bronze):
+    from helpers import multiset
+
+    many = bronze.unionByName(bronze).unionByName(bronze).repartition(3)
+    folded = quality.fold_copies_in_batches(many)
+    assert folded.schema == bronze.schema
+    assert multiset(folded.dropDuplicates().collect()) == multiset(quality.deduplicate(bronze).collect())
+    assert folded.count() <= many.count()
