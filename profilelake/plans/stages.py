@@ -8,7 +8,7 @@ printed.
 Passes over the data, per stage:
 
 * bronze: one pass reads, parses, writes and counts missing values (the counts are observed
-  metrics of the write);
+  metrics of the write); from lines, the one parse also feeds the quarantine of malformed lines;
 * silver: one shuffle groups bronze by all 12 columns and writes the distinct rows with their
   copy counts; one scan of that table yields every quality figure and the fit; one pass writes
   silver, observing the violations left after the repair;
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ from profilelake.plans import reports
 from profilelake.schema import BRONZE_COLUMNS, PROFILE_COLUMNS
 from profilelake.session import fresh_path
 from profilelake.sources.archives import read_archives
-from profilelake.sources.json_lines import corrupt_lines, parse_profiles
+from profilelake.sources.json_lines import parse_profiles, parse_with_status
 from profilelake.sources.tables import read_table, write_csv, write_table, write_text
 
 VALUES_SCHEMA = T.StructType(
@@ -130,11 +131,22 @@ def run_bronze_from_lines(spark: SparkSession, lines: DataFrame, lake_root: str)
     """Extracted JSON export lines to the bronze table, quarantining malformed lines.
 
     `lines` has the columns source_file, line_no and line; a file delivered twice gives its
-    rows twice. Returns the missing-value report.
+    rows twice. Each line is parsed once: the parsed rows are kept on the executors' disks
+    (recomputed from the lines if an executor is lost) for the bronze and quarantine writes,
+    with the line's text kept only for malformed lines. Returns the missing-value report.
     """
     lake = Lake(lake_root)
-    report = write_bronze(spark, parse_profiles(lines), lake)
-    write_table(corrupt_lines(lines).select("source_file", "line_no", "line"), lake.quarantine)
+    parsed = parse_with_status(lines, keep=["source_file", "line_no", "line"])
+    compact = parsed.select(
+        *[F.when(F.col("malformed"), F.col(c)).alias(c) for c in ("source_file", "line_no", "line")],
+        "malformed",
+        *PROFILE_COLUMNS,
+    ).persist(StorageLevel.DISK_ONLY)
+    try:
+        report = write_bronze(spark, compact.select(*PROFILE_COLUMNS), lake)
+        write_table(compact.where(F.col("malformed")).select("source_file", "line_no", "line"), lake.quarantine)
+    finally:
+        compact.unpersist()
     return report
 
 

@@ -167,11 +167,23 @@ def parse_profiles(lines: DataFrame, line: str = "line", keep: list[str] | None
     Spark's JSON reader, which is faster than reading 41 fields out of a variant. A valid line
     on which the two parsers disagree about the objects takes its values from the variant.
     """
+    return parse_with_status(lines, line, keep).drop("malformed")
+
+
+def parse_with_status(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """`parse_profiles` with a `malformed` column after the `keep` columns: true on the one
+    all-null row of a malformed line, so a single parse can feed a quarantine as well."""
     keep = keep or []
     carried = [c for c in keep if c != "element"]
-    classified = _classified(lines.withColumnRenamed(line, "_line"), "_line", [*carried, "_line"])
+    renamed = lines.withColumnRenamed(line, "_line")
+    carried_in = [("_line" if c == line else c) for c in carried]
+    classified = _classified(renamed, "_line", [*dict.fromkeys([*carried_in, "_line"])])
     staged = classified.select(
-        *carried, "_blank", "_valid", "_objects", F.from_json("_line", _VALUE_SCHEMA, _STRICT_JSON).alias("_parsed")
+        *carried_in,
+        "_blank",
+        "_valid",
+        "_objects",
+        F.from_json("_line", _VALUE_SCHEMA, _STRICT_JSON).alias("_parsed"),
     )
     agree = F.col("_valid") & (F.size("_parsed") == F.size("_objects"))
     values = (
@@ -180,13 +192,16 @@ def parse_profiles(lines: DataFrame, line: str = "line", keep: list[str] | None
         .when(F.col("_valid"), F.transform("_objects", _variant_values))
         .otherwise(F.array(F.lit(None).cast(_VALUE_SCHEMA.elementType)))
     )
-    exploded = staged.select(*carried, F.posexplode_outer(values).alias("element", "_o"))
+    malformed = ~F.col("_blank") & ~F.col("_valid")
+    exploded = staged.select(*carried_in, malformed.alias("malformed"), F.posexplode_outer(values).alias("element", "_o"))
     exploded = exploded.where(F.col("element").isNotNull()).withColumn("element", F.col("element").cast("bigint"))
+    if line in carried:
+        exploded = exploded.withColumnRenamed("_line", line)
     fields = []
     for name, dtype in PROFILE_FIELDS:
         value = F.col("_o")[name]
         fields.append((typed_field(value, dtype) if isinstance(dtype, T.StringType) else value).alias(name))
-    return exploded.select(*keep, *fields)
+    return exploded.select(*keep, "malformed", *fields)
 
 
 def corrupt_lines(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -28,6 +28,10 @@ def test_pipeline_from_lines_twice_gives_the_same_tables(spark, small, tmp_path)
     assert bronze == multiset(parse_profiles(lines).select(*BRONZE_COLUMNS).collect())
     quarantine = read_table(spark, lake.quarantine)
     assert quarantine.columns == ["source_file", "line_no", "line"]
+    from profilelake.sources.json_lines import corrupt_lines
+
+    assert multiset(quarantine.collect()) == multiset(corrupt_lines(lines).collect())
+    assert quarantine.count() > 0
 
 
 def test_each_stage_runs_alone_from_the_previous_table(spark, small, tmp_path):
