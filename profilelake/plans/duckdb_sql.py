@@ -293,3 +293,9 @@ CAMPAIGN_AUDIENCE_BY_DEVICE_SQL = (
         for name, column in [("desktop", "desktop_orders"), ("android", "android_orders"), ("ios", "ios_orders")]
     )
 )
+
+CUSTOMER_CONFLICTS_SQL = (
+    f"WITH {_DISTINCT} SELECT customer_id, count(*) AS n_rows, min(revenue) AS min_revenue, "
+    "max(revenue) AS max_revenue, min(orders) AS min_orders, max(orders) AS max_orders "
+    "FROM distinct_rows WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1"
+)

@@ -418,3 +418,17 @@ def campaign_audience_by_device(spark: SparkSession, folder: str) -> DataFrame:
             F.round(exact_mean("avg_cost_spent_by_customer"), 2).cast("double").alias("mean_score"),
         )
     )
+
+
+def customer_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each non-null customer id held by two or more distinct bronze rows: n_rows and the
+    spread of revenue and orders between those rows, to judge which profile to trust."""
+    distinct = deduplicated(spark, folder).where(F.col("customer_id").isNotNull())
+    grouped = distinct.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("revenue").alias("min_revenue"),
+        F.max("revenue").alias("max_revenue"),
+        F.min("orders").alias("min_orders"),
+        F.max("orders").alias("max_orders"),
+    )
+    return grouped.where(F.col("n_rows") > 1)

@@ -60,6 +60,7 @@ CASES = [
     (jobs.payment_method_mix, sql.PAYMENT_METHOD_MIX_SQL),
     (jobs.return_rate_by_population, sql.RETURN_RATE_BY_POPULATION_SQL),
     (jobs.campaign_audience_by_device, sql.CAMPAIGN_AUDIENCE_BY_DEVICE_SQL),
+    (jobs.customer_conflicts, sql.CUSTOMER_CONFLICTS_SQL),
 ]
 
 
