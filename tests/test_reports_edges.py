@@ -141,3 +141,15 @@ def test_folding_copies_keeps_every_distinct_row(spark, bronze):
     assert folded.schema == bronze.schema
     assert multiset(folded.dropDuplicates().collect()) == multiset(quality.deduplicate(bronze).collect())
     assert folded.count() <= many.count()
+
+
+def test_folding_shrinks_a_hot_group_of_copies(spark, bronze):
+    # A third of all rows are copies of one row.
+    hot = spark.createDataFrame([EDGE_ROWS[0]] * 30_000, BRONZE_SCHEMA)
+    others = spark.createDataFrame(EDGE_ROWS[1:] * 6_000, BRONZE_SCHEMA)
+    rows = hot.unionByName(others).repartition(4)
+    folded = quality.fold_copies_in_batches(rows)
+    hot_left = folded.where(folded.customer_id == "e1").count()
+    batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    assert hot_left <= 4 * (-(-rows.count() // (4 * batch)) + 1)
+    assert folded.dropDuplicates().count() == quality.deduplicate(bronze).count()
