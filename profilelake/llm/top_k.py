@@ -1,9 +1,9 @@
 """Exact top-k search by inner product over integer term weights, with MaxScore pruning.
 
-Every dimension and sign is a query term with a posting list of the vectors that have weight
-there. A term's score bound is the query weight times the list's largest weight. The terms whose
-bounds together cannot reach the k-th best score are non-essential: only vectors in an essential
-list are looked at, and the other terms are probed while a vector can still compete.
+Every dimension is a query term with a posting list of the vectors' weights there. A term's score
+bound is the most that the query's weight can make of the list's weights. The terms whose bounds
+together cannot reach the k-th best score are non-essential: the essential lists are traversed
+first, and the others are probed only for vectors that can still compete.
 """
 
 from __future__ import annotations
@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 16_384
+TERM_STEP = 8
 QUERY_BLOCK = 1_024
 
+# Whole numbers below this are exact as floats, with which scores are faster to compute.
+EXACT_FLOATS = 2.0**53
+
 
 def scaled_weights(vector: Column, scale: int = 256) -> Column:
     """Integer weights floor(scale * x) of a vector; null if a component is null or not finite."""
@@ -27,56 +31,50 @@ def scaled_weights(vector: Column, scale: int = 256) -> Column:
 
 
 class Postings:
-    """Posting lists of one shard's vectors, by dimension and sign."""
+    """Posting lists of one shard's vectors, one for each dimension.
+
+    A list is held as a column with a weight for each vector of the shard, zero where the vector
+    has none. `tops` and `lows` are its largest and smallest weights, which bound what a term can
+    add to a score.
+    """
 
     def __init__(self, ids: np.ndarray, weights: np.ndarray):
         self.ids, self.weights = ids, weights
-        self.lists: dict[tuple[int, bool], tuple[np.ndarray, np.ndarray]] = {}
-        for dimension in range(weights.shape[1]):
-            column = weights[:, dimension]
-            for positive in (True, False):
-                rows = np.flatnonzero(column > 0 if positive else column < 0)
-                if len(rows):
-                    self.lists[dimension, positive] = rows, np.abs(column[rows])
+        self.lists = np.ascontiguousarray(weights.T)
+        self.tops = np.maximum(self.lists.max(axis=1), 0)
+        self.lows = np.minimum(self.lists.min(axis=1), 0)
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best vectors other than the query's own, ties to smaller ids."""
-        terms = []
-        for dimension in np.flatnonzero(query):
-            weight = int(query[dimension])
-            if (found := self.lists.get((int(dimension), weight > 0))) is not None:
-                rows, weights = found
-                terms.append((abs(weight) * int(weights.max()), abs(weight), rows, weights))
-        terms.sort(key=lambda term: term[0], reverse=True)
-        others = np.flatnonzero(self.ids != query_id)
-        threshold = -math.inf
-        if len(others) > k and terms:
-            # The heaviest entries of the strongest term give a first k-th best score.
-            rows = terms[0][2][np.argsort(-terms[0][3])[: 8 * k]]
-            rows = rows[self.ids[rows] != query_id]
-            if len(rows) >= k:
-                threshold = np.partition(self.weights[rows] @ query, -k)[-k]
-        left = sum(term[0] for term in terms)
-        partial = np.zeros(len(self.ids), np.int64)
-        seen = np.zeros(len(self.ids), bool)
-        essential = 0
-        while essential < len(terms) and left >= threshold:
-            bound, weight, rows, weights = terms[essential]
-            partial[rows] += weight * weights
-            seen[rows] = True
-            left -= bound
-            essential += 1
-        # With a bound that still reaches the threshold, vectors outside all lists compete too.
-        rows = others if left >= threshold else np.flatnonzero(seen & (self.ids != query_id))
-        for bound, weight, listed, weights in terms[essential:]:
-            rows = rows[partial[rows] + left >= threshold]
-            at = np.minimum(np.searchsorted(listed, rows), len(listed) - 1)
-            partial[rows] += np.where(listed[at] == rows, weight * weights[at], 0)
-            left -= bound
-        rows = rows[partial[rows] + left >= threshold]
-        scores = self.weights[rows] @ query
+        bounds = np.where(query > 0, query * self.tops, query * self.lows)
+        terms = np.argsort(-bounds, kind="stable")
+        # left[i]: the most that the terms from the i-th on can still add.
+        left = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0)
+        other = self.ids != query_id
+        partial = np.zeros_like(self.lists[0])
+        product = np.empty_like(partial)
+        threshold, essential = -math.inf, 0
+        while essential < len(terms) and left[essential] >= threshold:
+            step = terms[essential : essential + TERM_STEP]
+            for term in step:
+                partial += np.multiply(self.lists[term], query[term], out=product)
+            essential += len(step)
+            threshold = max(threshold, self._reached(np.where(other, partial, -math.inf), query, k))
+        rows = np.flatnonzero(other & (partial + left[essential] >= threshold))
+        scores = partial[rows]
+        for i in range(essential, len(terms)):
+            scores += query[terms[i]] * self.lists[terms[i]][rows]
+            competing = scores + left[i + 1] >= threshold
+            rows, scores = rows[competing], scores[competing]
         order = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows][order], scores[order]
+        return self.ids[rows][order], scores[order].astype(np.int64)
+
+    def _reached(self, partial: np.ndarray, query: np.ndarray, k: int) -> float:
+        """The k-th best full score among the vectors that lead so far."""
+        if len(partial) <= k + 1:
+            return -math.inf
+        leaders = np.argpartition(partial, -k)[-k:]
+        return (self.weights[leaders] @ query).min()
 
 
 def _matrix(weights: pd.Series, width: int) -> np.ndarray:
@@ -125,8 +123,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         found = []
         if len(asked) and len(held):
             width = max(asked["weights"].map(len).max(), held["weights"].map(len).max())
-            postings = Postings(held["vec_id"].to_numpy(), _matrix(held["weights"], width))
-            for query_id, query in zip(asked["vec_id"], _matrix(asked["weights"], width), strict=True):
+            wanted, weights = _matrix(asked["weights"], width), _matrix(held["weights"], width)
+            if width * float(np.abs(wanted).max()) * float(np.abs(weights).max()) < EXACT_FLOATS:
+                wanted, weights = wanted.astype(np.float64), weights.astype(np.float64)
+            postings = Postings(held["vec_id"].to_numpy(), weights)
+            for query_id, query in zip(asked["vec_id"], wanted, strict=True):
                 ids, scores = postings.best(query_id, query, k)
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
         if not found:
