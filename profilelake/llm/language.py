@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilelake.llm.words import slices
+from profilelake.llm.words import in_short_batches, slices
 
 UNDETERMINED = "und"
 FEATURE_BITS = 16
@@ -183,7 +183,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
     `sample_rows` rows, spread evenly over the languages and chosen by a hash of the text; every
     fifth sampled row is kept back to fit the temperature.
     """
-    usable = labelled.select("text", "lang").where(
+    usable = in_short_batches(labelled).select("text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
@@ -217,7 +217,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     model. Columns of `docs` that have these names are replaced.
     """
     names = [name for name in docs.columns if name not in ("lang_pred", "score")]
-    docs = docs.select(names)
+    docs = in_short_batches(docs).select(names)
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelake.llm.repeats import packed
-from profilelake.llm.words import WordHashes, split_words, window_hashes
+from profilelake.llm.words import WordHashes, in_short_batches, split_words, window_hashes
 from profilelake.session import fresh_path
 from profilelake.sources.tables import read_table, write_table
 
@@ -190,6 +190,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Texts of fewer than five words are one shingle; those without words, and null, equal each
     other.
     """
+    docs = in_short_batches(docs)
     spark = docs.sparkSession
     runs = runs_needed(threshold)
     members = stored(spark, sketches(docs, runs * DEPTH), "similarity-sketches")

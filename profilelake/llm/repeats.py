@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from profilelake.llm.words import WordHashes, slices, split_words, window_hashes
+from profilelake.llm.words import WordHashes, in_short_batches, slices, split_words, window_hashes
 from profilelake.session import fresh_path
 from profilelake.sources.tables import read_table, write_table
 
@@ -136,6 +136,7 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     A null text has no words and stays null. Rows equal in doc_id and text are copies of each
     other. Columns of `docs` with the names of the added ones are replaced.
     """
+    docs = in_short_batches(docs)
     spark = docs.sparkSession
     key = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("key"), "text")

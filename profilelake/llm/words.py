@@ -7,18 +7,33 @@ from itertools import chain
 
 import numpy as np
 import xxhash
+from pyspark.sql import DataFrame
 
 # Texts are worked on in slices of about this many characters, which bounds a task's memory
 # however many rows an Arrow batch holds. A longer text is a slice of its own.
-SLICE_CHARS = 1_500_000
+SLICE_CHARS = 1_000_000
 
-_CACHED_WORDS = 400_000
+# Rows that travel to Python together. Spark's default suits rows of a few numbers; of long texts,
+# so many fill tens of megabytes several times over, in the executor and in its Python workers.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_DEFAULT_BATCH_ROWS = "10000"
+
+_CACHED_WORDS = 200_000
 _A = np.uint64(0x9E3779B97F4A7C15)
 _B = np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
 _SHIFT = np.uint64(29)
 
 
+def in_short_batches(texts: DataFrame) -> DataFrame:
+    """`texts`, for work in Python: sets shorter Arrow batches in a session that has the default."""
+    conf = texts.sparkSession.conf
+    if conf.get(_BATCH_SETTING) == _DEFAULT_BATCH_ROWS:
+        conf.set(_BATCH_SETTING, BATCH_ROWS)
+    return texts
+
+
 def slices(texts: Sequence[str | None], max_chars: int = SLICE_CHARS) -> Iterator[slice]:
     """Consecutive slices of `texts` holding about `max_chars` characters each."""
     start = held = 0
