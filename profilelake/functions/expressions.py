@@ -47,8 +47,8 @@ def exact_sum(column: str | Column) -> Column:
 
 
 def exact_mean(column: str | Column) -> Column:
-    """Mean of the non-null values of a double column from an exact sum, as a decimal."""
-    return F.avg(_col(column).cast(EXACT_DECIMAL))
+    """Mean of the non-null values of a double column, from an exact sum; null without values."""
+    return ratio(exact_sum(column), F.count(_col(column)))
 
 
 def money_text(column: str | Column) -> Column:

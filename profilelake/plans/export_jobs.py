@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profilelake.operators import quality
 from profilelake.sources import archives, json_lines
@@ -28,6 +29,33 @@ def parsed_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return json_lines.parse_profiles(export_lines(spark, folder), keep=["source_file", "line_no", "element"])
 
 
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files with lines that came more than once, and the surplus rows they bring.
+
+    `whole_file` tells a file delivered again as a whole from one with single repeated lines.
+    """
+    copies = load(spark, folder, LINES).groupBy("source_file", "line_no").agg(F.count("*").alias("copies"))
+    return (
+        copies.groupBy("source_file")
+        .agg(
+            F.count("*").alias("n_lines"),
+            (F.sum("copies") - F.count("*")).alias("surplus_rows"),
+            (F.min("copies") == F.max("copies")).alias("whole_file"),
+        )
+        .where("surplus_rows > 0")
+    )
+
+
+def late_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that landed after their export day, with the days between; contents are not read."""
+    exported = F.to_date(F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/", 1))
+    # Seconds since the epoch give the UTC date in any session time zone.
+    landed = F.date_from_unix_date(F.floor(F.unix_seconds("modification_time") / 86_400).cast("int"))
+    files = load(spark, folder, DROPS).select("path", exported.alias("export_date"), landed.alias("landing_date"))
+    late = files.withColumn("days_late", F.datediff("landing_date", "export_date"))
+    return late.where("days_late > 0")
+
+
 def corrupt_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that are neither blank nor a JSON object or array of objects."""
     return json_lines.corrupt_lines(export_lines(spark, folder)).select("source_file", "line_no", "line")

@@ -34,14 +34,18 @@ def _classified(lines: DataFrame, line: str, keep: list[str]) -> DataFrame:
 
     `_objects` is an array of variant objects: empty for a blank line, one null element for a
     malformed line. The line is parsed wrapped in brackets, so text trailing a value makes it
-    invalid instead of being ignored. Each step is its own projection so that Spark parses a
+    invalid instead of being ignored; a line with a bracket of its own could close that wrap, so
+    it must also parse as an object's value. Of a name that an object repeats, the last value
+    counts. Each step is its own projection so that Spark parses a
     line once, however often the parsed value is used.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     text = F.btrim(F.col(line), F.lit(JSON_WHITESPACE))
     staged = lines.select(*keep, text.alias("_text"))
-    staged = staged.select(
-        *keep, "_text", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))).alias("_wrapped")
-    )
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("_text"), F.lit("}")))
+    in_array = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")))
+    one_value = ~F.contains("_text", F.lit("]")) | in_object.isNotNull()
+    staged = staged.select(*keep, "_text", F.when(one_value, in_array).alias("_wrapped"))
     staged = staged.select(
         *keep, "_text", F.try_variant_get("_wrapped", "$", "array<variant>").alias("_top")
     )

@@ -13,13 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from profilelake.session import fresh_path
-from profilelake.sources.tables import read_table
+from profilelake.sources.tables import read_table, table_path
 from profilelake.streaming import ingest
 
 LINES = "profile_lines"
 DROPS = "profile_drops"
 
 
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream the table `name` from, and the file name to look for in it.
+
+    A table stored as a folder of part files is streamed from that folder. A table stored as one
+    file cannot be streamed by its own path, so its parent folder is, for that name only.
+    """
+    path = table_path(folder, name)
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop).isDirectory():
+        return path, None
+    return folder, f"{name}.parquet"
+
+
 def run(start: Callable[[str, str], StreamingQuery], output: str, checkpoint: str) -> None:
     """Start a query writing to `output` with progress in `checkpoint`; wait until it has
     processed all available input."""
@@ -38,13 +52,13 @@ def _run_fresh(spark: SparkSession, name: str, start: Callable[[str, str], Strea
 
 def stream_bronze_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze table appended by streaming the export lines."""
-    lines = ingest.lines_stream(spark, folder, f"{LINES}.parquet")
+    lines = ingest.lines_stream(spark, *table_files(spark, folder, LINES))
     return _run_fresh(spark, "stream-bronze-lines", lambda out, ck: ingest.ingest_lines(lines, out, ck, once=True))
 
 
 def stream_bronze_from_drops(spark: SparkSession, folder: str, passphrase: str | None = None) -> DataFrame:
     """The bronze table appended by streaming the landed files."""
-    drops = ingest.drops_stream(spark, folder, f"{DROPS}.parquet")
+    drops = ingest.drops_stream(spark, *table_files(spark, folder, DROPS))
     return _run_fresh(
         spark,
         "stream-bronze-drops",
@@ -54,13 +68,13 @@ def stream_bronze_from_drops(spark: SparkSession, folder: str, passphrase: str |
 
 def stream_distinct_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct bronze rows of the streamed export lines."""
-    lines = ingest.lines_stream(spark, folder, f"{LINES}.parquet")
+    lines = ingest.lines_stream(spark, *table_files(spark, folder, LINES))
     return _run_fresh(spark, "stream-distinct", lambda out, ck: ingest.distinct_profiles(lines, out, ck, once=True))
 
 
 def stream_card_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The running card revenue after all streamed export lines."""
-    lines = ingest.lines_stream(spark, folder, f"{LINES}.parquet")
+    lines = ingest.lines_stream(spark, *table_files(spark, folder, LINES))
     return _run_fresh(
         spark, "stream-card-revenue", lambda out, ck: ingest.running_card_revenue(lines, out, ck, once=True)
     )
@@ -68,7 +82,7 @@ def stream_card_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_missing_report(spark: SparkSession, folder: str) -> DataFrame:
     """The running missing-value counts after all streamed export lines."""
-    lines = ingest.lines_stream(spark, folder, f"{LINES}.parquet")
+    lines = ingest.lines_stream(spark, *table_files(spark, folder, LINES))
     root = fresh_path(spark, "stream-missing")
     output, checkpoint = f"{root}/output", f"{root}/checkpoint"
     run(lambda out, ck: ingest.running_missing_report(lines, out, ck, once=True), output, checkpoint)

@@ -18,20 +18,13 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def brute_objects(line):
     """[] for a blank line, [None] for a malformed one, else the line's objects."""
     text = line.strip(" \t\r\n")
     if text == "":
         return []
     try:
-        value = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_no_duplicates)
+        value = json.loads(text, parse_constant=_reject_constant)
     except ValueError:
         return [None]
     if isinstance(value, dict):
