@@ -126,18 +126,19 @@ def distinct_profiles(lines: DataFrame, output: str, checkpoint: str, once: bool
     rows; a RocksDB state store keeps it off the JVM heap. Copies are folded within each task
     before the deduplicating shuffle, so a heavily repeated row cannot swamp one task.
     """
-    return _append(_distinct_rows(lines), output, checkpoint, once)
+    return _append(_distinct(bronze_rows(lines)), output, checkpoint, once)
 
 
-def _distinct_rows(lines: DataFrame) -> DataFrame:
-    return fold_copies_in_batches(bronze_rows(lines)).dropDuplicates()
+def _distinct(rows: DataFrame) -> DataFrame:
+    return fold_copies_in_batches(rows).dropDuplicates()
 
 
 def running_card_revenue(lines: DataFrame, output: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Keep a one-row table with creditcard_revenue: the exact revenue total of distinct card
     rows seen so far, rounded to a whole unit."""
-    distinct = _distinct_rows(lines)
-    total = distinct.where(reports.card_payer()).agg(F.round(exact_sum("revenue"), 0).alias("_total"))
+    # Only card rows are kept in the state that tells copies apart.
+    distinct = _distinct(bronze_rows(lines).where(reports.card_payer()))
+    total = distinct.agg(F.round(exact_sum("revenue"), 0).alias("_total"))
     return _replace_each_batch(
         total.select(F.col("_total").cast(T.DoubleType()).alias("creditcard_revenue")), output, checkpoint, once
     )
