@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 # Doubles are summed as decimals: the cast takes each double at its shortest decimal form, and
 # decimal addition is exact, so a total does not depend on partitioning or row order.
-EXACT_DECIMAL = T.DecimalType(38, 9)
+EXACT_DECIMAL = T.DecimalType(38, 18)
 
 
 def _col(c: str | Column) -> Column:
@@ -42,8 +42,16 @@ def round_half_up(column: str | Column, scale: int) -> Column:
 
 
 def exact_sum(column: str | Column) -> Column:
-    """Order-independent total of a double column, as a decimal; null when no value is set."""
-    return F.sum(_col(column).cast(EXACT_DECIMAL))
+    """Total of a double column, as double; null when no value is set.
+
+    The sum is exact, whatever the order of the rows, while every value has at most 18 decimals
+    and the total stays below 1e20. Otherwise it is the floating-point sum, so that no digit is
+    cut and no value is left out: 1e30 counts in full, and a NaN makes the total NaN.
+    """
+    value = _col(column).cast("double")
+    decimal = value.try_cast(EXACT_DECIMAL)
+    fits = F.every(decimal.cast("double").eqNullSafe(value))
+    return F.coalesce(F.when(fits, F.try_sum(decimal).cast("double")), F.sum(value))
 
 
 def exact_mean(column: str | Column) -> Column:

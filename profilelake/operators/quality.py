@@ -12,8 +12,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilelake.schema import BRONZE_COLUMNS
-
 
 def missing_counts(columns: list[str]) -> list[Column]:
     """Aggregate expressions: n_rows, rows_with_missing and one `<c>_missing` per column."""
@@ -112,8 +110,3 @@ def conflicting_ids(df: DataFrame, key: str = "customer_id") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
-
-
-def bronze_rows(df: DataFrame) -> DataFrame:
-    """The 12 bronze columns of a profile table, in bronze order."""
-    return df.select(*BRONZE_COLUMNS)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelake.operators import quality
+from profilelake.session import fresh_path
 from profilelake.sources import archives, json_lines
-from profilelake.sources.tables import load, spread
+from profilelake.sources.tables import load, read_table, spread, write_table
 
 LINES = "profile_lines"
 DROPS = "profile_drops"
@@ -56,9 +57,15 @@ def late_drops(spark: SparkSession, folder: str) -> DataFrame:
     return late.where("days_late > 0")
 
 
-def corrupt_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that are neither blank nor a JSON object or array of objects."""
-    return json_lines.corrupt_lines(export_lines(spark, folder)).select("source_file", "line_no", "line")
+def corrupt_export_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Lines that are neither blank nor a JSON object or array of objects.
+
+    They replace the table at `quarantine`, or go to a fresh one under the checkpoint folder.
+    """
+    path = quarantine or fresh_path(spark, "quarantine")
+    corrupt = json_lines.corrupt_lines(export_lines(spark, folder))
+    write_table(corrupt.select("source_file", "line_no", "line"), path)
+    return read_table(spark, path)
 
 
 def unexpected_export_fields(spark: SparkSession, folder: str) -> DataFrame:

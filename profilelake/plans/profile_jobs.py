@@ -17,16 +17,24 @@ from profilelake.operators import calibration, columns, quality, ranking, sketch
 from profilelake.plans import reports
 from profilelake.schema import BRONZE_COLUMNS
 from profilelake.session import fresh_path
-from profilelake.sources.tables import load, read_table, run_sql, write_table
+from profilelake.sources.tables import load, read_table, run_sql, write_csv, write_table, write_text
 
 RECORDS = "profile_records"
 X, Y = "days_since_first_order", "days_since_last_order"
 
-# The card-revenue report as SQL over a view named customers; revenue is summed exactly.
+# The card-revenue report as SQL over a view named customers. Revenue is summed exactly, or in
+# floating point when a value or the total does not fit the decimal type.
 CARD_REVENUE_SQL = """
-SELECT CAST(ROUND(SUM(CAST(revenue AS DECIMAL(38, 9)))) AS DOUBLE) AS creditcard_revenue
-FROM {customers}
-WHERE cc_payments = 1
+WITH paid AS (
+  SELECT revenue, TRY_CAST(revenue AS DECIMAL(38, 18)) AS exact
+  FROM {customers}
+  WHERE cc_payments = 1
+)
+SELECT ROUND(COALESCE(
+  CASE WHEN EVERY(CAST(exact AS DOUBLE) <=> revenue) THEN CAST(TRY_SUM(exact) AS DOUBLE) END,
+  SUM(revenue)
+)) AS creditcard_revenue
+FROM paid
 """
 
 
@@ -72,12 +80,12 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """total_revenue: the exact sum of non-null revenue, as double; null when there is none."""
-    return records(spark, folder).agg(exact_sum("revenue").cast("double").alias("total_revenue"))
+    return records(spark, folder).agg(exact_sum("revenue").alias("total_revenue"))
 
 
 def mean_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """mean_revenue: exact sum of non-null revenue over their number, as double."""
-    return records(spark, folder).agg(exact_mean("revenue").cast("double").alias("mean_revenue"))
+    return records(spark, folder).agg(exact_mean("revenue").alias("mean_revenue"))
 
 
 def rows_per_card_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,9 +251,21 @@ def repaired_to_days(spark: SparkSession, folder: str) -> DataFrame:
 # Reports
 
 
-def card_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Q1: card revenue rounded to a whole unit, as text with thousands separators."""
-    return reports.card_revenue(deduplicated(spark, folder))
+# Each report replaces the folder `output` with what it returns; without one it publishes to a
+# fresh folder under the checkpoint folder.
+
+
+def _computed(df: DataFrame) -> DataFrame:
+    """The single row of a one-number report, computed once for publishing and returning."""
+    return df.sparkSession.createDataFrame([df.first()], df.schema).coalesce(1)
+
+
+def card_revenue_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Q1: card revenue rounded to a whole unit, as text with thousands separators; published as
+    headed CSV."""
+    revenue = _computed(reports.card_revenue(deduplicated(spark, folder)))
+    write_csv(revenue, output or fresh_path(spark, "card-revenue"))
+    return revenue
 
 
 def card_revenue_sql(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,9 +273,12 @@ def card_revenue_sql(spark: SparkSession, folder: str) -> DataFrame:
     return run_sql(spark, CARD_REVENUE_SQL, customers=deduplicated(spark, folder))
 
 
-def card_share_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Q2: the card share of female-item buyers, in percent."""
-    return reports.card_share(deduplicated(spark, folder))
+def card_share_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Q2: the card share of female-item buyers, in percent; published as a text folder with one
+    sentence, or with none when there are no such buyers."""
+    share = _computed(reports.card_share(deduplicated(spark, folder)))
+    write_text(reports.card_share_sentence(share), output or fresh_path(spark, "card-share"))
+    return share
 
 
 def card_flag_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,9 +286,11 @@ def card_flag_groups(spark: SparkSession, folder: str) -> DataFrame:
     return reports.flag_groups(deduplicated(spark, folder))
 
 
-def device_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Q3: mean revenue of desktop, Android and iOS customers."""
-    return reports.device_avg_revenue(deduplicated(spark, folder))
+def device_revenue_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Q3: mean revenue of desktop, Android and iOS customers; published as headed CSV."""
+    mean = _computed(reports.device_avg_revenue(deduplicated(spark, folder)))
+    write_csv(mean, output or fresh_path(spark, "device-revenue"))
+    return mean
 
 
 def device_report_message(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,16 +311,26 @@ def campaign_scores_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def campaign_audience_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Q4: the top tenth of male-item buyers by rounded revenue per item."""
-    audience = reports.top_campaign(campaign_scores_table(spark, folder))
-    return audience.select("customer_id", "avg_cost_spent_by_customer")
+def campaign_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """The top tenth of male-item buyers by rounded revenue per item, with their rank."""
+    return reports.top_campaign(campaign_scores_table(spark, folder))
+
+
+def campaign_audience_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Q4: the campaign audience, without ranks; published as headed CSV in rank order."""
+    ranked = campaign_audience(spark, folder)
+    columns = ["customer_id", "avg_cost_spent_by_customer"]
+    write_csv(ranked.orderBy("rank").select(columns), output or fresh_path(spark, "campaign-audience"))
+    return ranked.select(columns)
 
 
 def campaign_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Every male-item buyer with rank, its exact position in the campaign order."""
-    scores = reports.campaign_scores(deduplicated(spark, folder))
-    return ranking.rank_rows(scores, reports.campaign_order())
+    """Every male-item buyer with rank, its exact position in the campaign order.
+
+    Stored scores are ranked: a retried task then reads its rows in the same order again, so
+    rows equal in score and id keep their places.
+    """
+    return ranking.rank_rows(campaign_scores_table(spark, folder), reports.campaign_order())
 
 
 def campaign_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,7 +450,7 @@ def campaign_audience_by_device(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("channel")
         .agg(
             F.count(F.lit(1)).alias("audience_rows"),
-            F.round(exact_mean("avg_cost_spent_by_customer"), 2).cast("double").alias("mean_score"),
+            F.round(exact_mean("avg_cost_spent_by_customer"), 2).alias("mean_score"),
         )
     )
 

@@ -48,7 +48,7 @@ def _card_total(total: Column) -> Column:
 def card_revenue_total(silver: DataFrame) -> DataFrame:
     """One row: creditcard_revenue, the exact revenue total of rows paid by card (flag exactly
     1), rounded to a whole unit; null when no such row has a revenue."""
-    return silver.where(card_payer()).agg(_card_total(exact_sum("revenue")).cast("double").alias("creditcard_revenue"))
+    return silver.where(card_payer()).agg(_card_total(exact_sum("revenue")).alias("creditcard_revenue"))
 
 
 def card_revenue(silver: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def flag_groups(silver: DataFrame) -> DataFrame:
 
 
 def _mean_revenue(mean: Column) -> Column:
-    return F.round(mean, 2).cast("double")
+    return F.round(mean, 2)
 
 
 def device_avg_revenue(silver: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def report_scalars(silver: DataFrame) -> DataFrame:
     total = _card_total(exact_sum(F.when(card_payer(), revenue)))
     score = F.round(ratio("revenue", "items"), 2)
     return silver.agg(
-        total.cast("double").alias("creditcard_revenue"),
+        total.alias("creditcard_revenue"),
         money_text(total).alias("creditcard_revenue_formatted"),
         _share(F.count_if(female_buyer() & card_payer()), F.count_if(female_buyer())).alias("card_share_pct"),
         _mean_revenue(exact_mean(F.when(device_user(), revenue))).alias("avg_revenue_from_ios_android_pc"),

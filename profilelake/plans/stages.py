@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +29,7 @@ from profilelake.operators.columns import conform
 from profilelake.operators.quality import last_after_first, missing_counts, row_copies
 from profilelake.plans import reports
 from profilelake.schema import BRONZE_COLUMNS, PROFILE_COLUMNS
-from profilelake.session import fresh_path
+from profilelake.session import discard, fresh_path
 from profilelake.sources.archives import read_archives
 from profilelake.sources.json_lines import parse_profiles, parse_with_status
 from profilelake.sources.tables import read_table, write_csv, write_table, write_text
@@ -131,9 +130,9 @@ def run_bronze_from_lines(spark: SparkSession, lines: DataFrame, lake_root: str)
     """Extracted JSON export lines to the bronze table, quarantining malformed lines.
 
     `lines` has the columns source_file, line_no and line; a file delivered twice gives its
-    rows twice. Each line is parsed once: the parsed rows are kept on the executors' disks
-    (recomputed from the lines if an executor is lost) for the bronze and quarantine writes,
-    with the line's text kept only for malformed lines. Returns the missing-value report.
+    rows twice. Each line is parsed once: the parsed rows are written under the checkpoint
+    folder for the bronze and quarantine writes, with the line's text kept only for malformed
+    lines, and removed afterwards. Returns the missing-value report.
     """
     lake = Lake(lake_root)
     parsed = parse_with_status(lines, keep=["source_file", "line_no", "line"])
@@ -141,12 +140,13 @@ def run_bronze_from_lines(spark: SparkSession, lines: DataFrame, lake_root: str)
         *[F.when(F.col("malformed"), F.col(c)).alias(c) for c in ("source_file", "line_no", "line")],
         "malformed",
         *PROFILE_COLUMNS,
-    ).persist(StorageLevel.DISK_ONLY)
-    try:
-        report = write_bronze(spark, compact.select(*PROFILE_COLUMNS), lake)
-        write_table(compact.where(F.col("malformed")).select("source_file", "line_no", "line"), lake.quarantine)
-    finally:
-        compact.unpersist()
+    )
+    path = fresh_path(spark, "parsed-lines")
+    write_table(compact, path)
+    stored = read_table(spark, path)
+    report = write_bronze(spark, stored.select(*PROFILE_COLUMNS), lake)
+    write_table(stored.where(F.col("malformed")).select("source_file", "line_no", "line"), lake.quarantine)
+    discard(spark, path)
     return report
 
 
@@ -179,8 +179,8 @@ def _silver_figures(copies: DataFrame) -> dict:
 def run_silver(spark: SparkSession, lake_root: str, raw_report: dict | None = None, scale: int = -1) -> dict:
     """Bronze to silver: deduplicate, count violations, fit the unit factor and repair.
 
-    The distinct bronze rows and their copy counts are written once under the checkpoint folder;
-    every figure and the silver table come from that table, so the deduplicating shuffle runs
+    The distinct bronze rows and their copy counts are written once under the checkpoint folder
+    and removed at the end; every figure and the silver table come from that table, so the deduplicating shuffle runs
     once. Returns the quality log, which is also written beside silver.
     """
     lake = Lake(lake_root)
@@ -194,6 +194,7 @@ def run_silver(spark: SparkSession, lake_root: str, raw_report: dict | None = No
     silver = repair_unit(copies.select(*BRONZE_COLUMNS), "days_since_last_order", factor, scale)
     observation = Observation("silver_violations")
     write_table(silver.observe(observation, F.count_if(last_after_first()).alias("violations_after")), lake.silver)
+    discard(spark, copies_path)
     if raw_report is None:
         raw_report = read_table(spark, lake.bronze_missing).first().asDict()
     log = {

@@ -74,14 +74,6 @@ UNUSED_COLUMNS: list[str] = [c for c in PROFILE_COLUMNS if c not in BRONZE_COLUM
 
 BRONZE_SCHEMA = T.StructType([PROFILE_SCHEMA[c] for c in BRONZE_COLUMNS])
 
-# Silver keeps the bronze columns; the repaired age becomes a double.
-SILVER_SCHEMA = T.StructType(
-    [
-        T.StructField(c, T.DoubleType(), True) if c == "days_since_last_order" else PROFILE_SCHEMA[c]
-        for c in BRONZE_COLUMNS
-    ]
-)
-
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType(), True),

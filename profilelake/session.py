@@ -1,4 +1,4 @@
-"""Where jobs put the intermediate tables they write to cut lineage."""
+"""Where jobs put the intermediate tables they write to cut lineage, and how they remove them."""
 
 from __future__ import annotations
 
@@ -33,6 +33,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# The folders this process has handed out; nothing else is ever removed.
+_handed_out: set[str] = set()
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    _handed_out.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that nothing reads any more; `path` must be a folder that
+    `fresh_path` gave out in this process."""
+    if path not in _handed_out:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _handed_out.remove(path)

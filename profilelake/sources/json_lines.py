@@ -104,11 +104,21 @@ def typed_field(value: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"no JSON mapping for {dtype}")
 
 
+def _is_integer(kind: Column) -> Column:
+    """Whether a variant's type name is that of a JSON integer. One beyond 64 bits is held as a
+    decimal of 19 or more digits without a fraction, and no other short number is."""
+    return (kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
+
+
 def field_kind(value: Column, dtype: T.DataType) -> Column:
-    """'absent', 'null', 'wrong_kind' or 'present_ok' for a field's variant value."""
+    """'absent', 'null', 'wrong_kind' or 'present_ok' for a field's variant value.
+
+    An integer beyond 64 bits is of the right kind for a bigint field, though its value cannot
+    be kept.
+    """
     kind = _kind(value)
     if isinstance(dtype, T.LongType):
-        fits = kind == "BIGINT"
+        fits = _is_integer(kind)
     elif isinstance(dtype, T.DoubleType):
         fits = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     else:

@@ -74,6 +74,18 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     return reader.load(folder)
 
 
+def written_so_far(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The table a stream writes to `output`; empty before its first micro-batch."""
+    try:
+        written = spark.read.schema(schema).parquet(output)
+        written.schema
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        written = spark.createDataFrame([], schema)
+    return written
+
+
 def _append(df: DataFrame, output: str, checkpoint: str, once: bool) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
@@ -138,10 +150,8 @@ def running_card_revenue(lines: DataFrame, output: str, checkpoint: str, once: b
     rows seen so far, rounded to a whole unit."""
     # Only card rows are kept in the state that tells copies apart.
     distinct = _distinct(bronze_rows(lines).where(reports.card_payer()))
-    total = distinct.agg(F.round(exact_sum("revenue"), 0).alias("_total"))
-    return _replace_each_batch(
-        total.select(F.col("_total").cast(T.DoubleType()).alias("creditcard_revenue")), output, checkpoint, once
-    )
+    total = distinct.agg(F.round(exact_sum("revenue"), 0).alias("creditcard_revenue"))
+    return _replace_each_batch(total, output, checkpoint, once)
 
 
 def running_missing_report(lines: DataFrame, output: str, checkpoint: str, once: bool = False) -> StreamingQuery:
@@ -168,9 +178,5 @@ def missing_report_so_far(spark: SparkSession, output: str) -> DataFrame:
     summed; zeros before the first batch."""
     names = ["n_rows", "rows_with_missing", *[f"{c}_missing" for c in PROFILE_COLUMNS]]
     schema = T.StructType([T.StructField(n, T.LongType()) for n in names])
-    try:
-        batches = spark.read.schema(schema).parquet(output)
-        batches.schema
-    except AnalysisException:
-        batches = spark.createDataFrame([], schema)
+    batches = written_so_far(spark, output, schema)
     return batches.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])

@@ -10,10 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from profilelake.schema import BRONZE_SCHEMA
 from profilelake.session import fresh_path
-from profilelake.sources.tables import read_table, table_path
+from profilelake.sources.tables import table_path
 from profilelake.streaming import ingest
 
 LINES = "profile_lines"
@@ -43,11 +46,16 @@ def run(start: Callable[[str, str], StreamingQuery], output: str, checkpoint: st
         raise query.exception()
 
 
-def _run_fresh(spark: SparkSession, name: str, start: Callable[[str, str], StreamingQuery]) -> DataFrame:
+def _run_fresh(
+    spark: SparkSession,
+    name: str,
+    start: Callable[[str, str], StreamingQuery],
+    schema: T.StructType = BRONZE_SCHEMA,
+) -> DataFrame:
     root = fresh_path(spark, name)
     output, checkpoint = f"{root}/output", f"{root}/checkpoint"
     run(start, output, checkpoint)
-    return read_table(spark, output)
+    return ingest.written_so_far(spark, output, schema)
 
 
 def stream_bronze_from_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,9 +83,14 @@ def stream_distinct_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def stream_card_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The running card revenue after all streamed export lines."""
     lines = ingest.lines_stream(spark, *table_files(spark, folder, LINES))
-    return _run_fresh(
-        spark, "stream-card-revenue", lambda out, ck: ingest.running_card_revenue(lines, out, ck, once=True)
+    total = _run_fresh(
+        spark,
+        "stream-card-revenue",
+        lambda out, ck: ingest.running_card_revenue(lines, out, ck, once=True),
+        T.StructType([T.StructField("creditcard_revenue", T.DoubleType())]),
     )
+    # One row, also when no micro-batch has run.
+    return total.agg(F.max("creditcard_revenue").alias("creditcard_revenue"))
 
 
 def stream_missing_report(spark: SparkSession, folder: str) -> DataFrame:

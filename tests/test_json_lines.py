@@ -107,8 +107,8 @@ def test_conformance_counts_add_up(odd_lines):
     for row in rows:
         assert row.absent + row.nulls + row.wrong_kind + row.present_ok == objects
     orders = next(r for r in rows if r.field == "orders")
-    # text, an exponent, an integer beyond bigint and a boolean
-    assert orders.wrong_kind == 4 and orders.nulls == 0
+    # text, an exponent and a boolean; an integer beyond bigint is still an integer
+    assert orders.wrong_kind == 3 and orders.nulls == 0
 
 
 def test_unexpected_fields(odd_lines):
