@@ -184,3 +184,33 @@ def preview(df: DataFrame, order: list[Column], n: int = 20, rank: str = "rank")
     """
     head = df.orderBy(*order).limit(n)
     return head.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(rank), *df.columns)
+
+
+def fifth_scores(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Add a score from 1 to 5 per measure (score name: value, higher is better).
+
+    The score is 1 + floor(5 x w / m) for m rows with a value and w of them strictly worse; a null
+    value has a null score. `df` must be a stored table. A row reaches score s if the value at
+    position ceil((s - 1) x m / 5), counted from the worst, is worse than its own; so one
+    distributed ranking of all measures finds the four cuts of each, and no row is joined.
+    """
+    names = list(measures)
+    values = F.array(*[value.cast("double") for value in measures.values()])
+    stacked = df.select(F.posexplode(values).alias("measure", "value")).where(F.col("value").isNotNull())
+    sizes = {row.measure: row["count"] for row in stacked.groupBy("measure").count().collect()}
+    positions, start = {}, 0
+    for measure in sorted(sizes):
+        for score in range(2, 6):
+            positions[measure, score] = start - (-(score - 1) * sizes[measure] // 5)
+        start += sizes[measure]
+    ranked = rank_rows(stacked, [F.col("measure"), F.col("value")], "position", range_partitions(df.sparkSession, start))
+    wanted = ranked.where(F.col("position").isin(sorted(set(positions.values()))))
+    found = {row.position: row.value for row in wanted.collect()}
+    for measure, name in enumerate(names):
+        value = measures[name].cast("double")
+        score = F.lit(1).cast("bigint")
+        for step in range(2, 6):
+            if measure in sizes:
+                score = score + (value > F.lit(found[positions[measure, step]])).cast("bigint")
+        df = df.withColumn(name, F.when(value.isNotNull(), score))
+    return df

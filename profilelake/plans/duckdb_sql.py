@@ -299,3 +299,71 @@ CUSTOMER_CONFLICTS_SQL = (
     "max(revenue) AS max_revenue, min(orders) AS min_orders, max(orders) AS max_orders "
     "FROM distinct_rows WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1"
 )
+
+_IS_CUSTOMER = "customer_id IS NOT NULL AND customer_id <> 'C000000000000'"
+
+MAILING_LIST_SQL = f"""
+WITH {_DISTINCT}, {_SCORES},
+audience AS (
+  SELECT * FROM scores
+  QUALIFY row_number() OVER ({_CAMPAIGN_ORDER}) <= (SELECT count(*) // 10 FROM scores)
+),
+answers AS (
+  SELECT customer_id, lower(trim(is_newsletter_subscriber)) AS answer FROM profile_records
+)
+SELECT customer_id, max(avg_cost_spent_by_customer) AS avg_cost_spent_by_customer
+FROM audience
+WHERE {_IS_CUSTOMER}
+  AND customer_id IN (SELECT customer_id FROM answers WHERE answer IN ('y', 'yes'))
+  AND customer_id NOT IN (
+    SELECT customer_id FROM answers WHERE answer IN ('n', 'no') AND customer_id IS NOT NULL
+  )
+GROUP BY customer_id
+"""
+
+QUARANTINED_PROFILES_SQL = """
+WITH checked AS (
+  SELECT customer_id, list_filter([
+    CASE WHEN cc_payments NOT IN (0, 1) THEN 'card_flag' END,
+    CASE WHEN days_since_first_order < 0 OR days_since_last_order < 0 THEN 'negative_days' END,
+    CASE WHEN female_items + male_items + unisex_items <> items THEN 'item_total' END,
+    CASE WHEN msite_orders + desktop_orders + android_orders + ios_orders + other_device_orders <> orders
+      THEN 'device_total' END,
+    CASE WHEN work_orders + home_orders + parcelpoint_orders + other_collection_orders <> orders
+      THEN 'collection_total' END,
+    CASE WHEN items = 0 AND revenue <> 0 THEN 'revenue_without_items' END
+  ], lambda rule: rule IS NOT NULL) AS broken_rules
+  FROM profile_records
+)
+SELECT * FROM checked WHERE len(broken_rules) > 0
+"""
+
+CATEGORY_AFFINITY_SQL = f"""
+WITH customers AS (SELECT * FROM profile_records WHERE {_IS_CUSTOMER}),
+counts AS (
+  UNPIVOT customers
+  ON wapp_items, wftw_items, mapp_items, wacc_items, macc_items, mftw_items, wspt_items, mspt_items,
+    curvy_items, sacc_items
+  INTO NAME category VALUE bought
+),
+buyers AS (SELECT DISTINCT customer_id, category FROM counts WHERE bought > 0),
+names AS (
+  SELECT unnest(['wapp_items', 'wftw_items', 'mapp_items', 'wacc_items', 'macc_items', 'mftw_items',
+    'wspt_items', 'mspt_items', 'curvy_items', 'sacc_items']) AS category
+),
+sizes AS (
+  SELECT category, count(customer_id) AS n FROM names LEFT JOIN buyers USING (category) GROUP BY category
+),
+shared AS (
+  SELECT a.category AS category_a, b.category AS category_b, count(*) AS n
+  FROM buyers a JOIN buyers b ON a.customer_id = b.customer_id AND a.category < b.category
+  GROUP BY ALL
+)
+SELECT a.category AS category_a, b.category AS category_b, a.n AS buyers_a, b.n AS buyers_b,
+  coalesce(shared.n, 0) AS buyers_both,
+  CASE WHEN a.n > 0 AND b.n > 0 THEN
+    coalesce(shared.n, 0)::DOUBLE * (SELECT count(DISTINCT customer_id) FROM customers) / (a.n::DOUBLE * b.n)
+  END AS lift
+FROM sizes a JOIN sizes b ON a.category < b.category
+LEFT JOIN shared ON shared.category_a = a.category AND shared.category_b = b.category
+"""

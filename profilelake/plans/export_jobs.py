@@ -78,6 +78,22 @@ def export_field_conformance(spark: SparkSession, folder: str) -> DataFrame:
     return json_lines.field_conformance(export_lines(spark, folder))
 
 
+def inferred_export_fields(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The fields and types found in the export objects themselves, without a declared schema.
+
+    The objects replace the table at `output`, with those fields and types; when no object has a
+    field there is no table to write. Only the fields' names and types pass through the driver.
+    """
+    objects = json_lines.explode_objects(export_lines(spark, folder)).where(F.col("obj").isNotNull())
+    path = fresh_path(spark, "inferred-fields")
+    write_table(json_lines.inferred_fields(objects), path)
+    fields = read_table(spark, path)
+    types = {row.field: row.type for row in fields.orderBy("field").collect()}
+    if types:
+        write_table(json_lines.typed_objects(objects, types), output or fresh_path(spark, "inferred-objects"))
+    return fields
+
+
 def archive_lines(spark: SparkSession, folder: str, passphrase: str | None = None) -> DataFrame:
     """Every line of every member of every ZIP archive among the drops."""
     return archives.read_archives(drops(spark, folder), passphrase)

@@ -262,3 +262,52 @@ def field_conformance(lines: DataFrame, line: str = "line") -> DataFrame:
     return counts.selectExpr(
         f"stack({len(PROFILE_FIELDS)}, {stacked}) AS (field, absent, nulls, wrong_kind, present_ok)"
     )
+
+
+def _fields(objects: DataFrame) -> DataFrame:
+    """The variant objects as `fields`, a map of their top-level names to variant values."""
+    return objects.select(F.try_variant_get("obj", "$", "map<string,variant>").alias("fields"))
+
+
+def inferred_fields(objects: DataFrame) -> DataFrame:
+    """The top-level fields of the variant objects `obj`: field, type and n_values, the objects
+    where the field is not null.
+
+    A field whose values are all integers is bigint (double if one is beyond 64 bits), all numbers
+    double, all true or false boolean; any other field, and one that is always null, is string.
+    """
+    entries = _fields(objects).select(F.explode("fields").alias("field", "value"))
+    kinds = entries.select("field", _kind(F.col("value")).alias("kind"))
+    number = F.col("kind").isin("BIGINT", "DOUBLE", "FLOAT") | F.col("kind").startswith("DECIMAL")
+    counts = kinds.groupBy("field").agg(
+        F.count_if(F.col("kind") != "VOID").alias("n_values"),
+        F.count_if(F.col("kind") == "BIGINT").alias("integers"),
+        F.count_if(number).alias("numbers"),
+        F.count_if(F.col("kind") == "BOOLEAN").alias("booleans"),
+    )
+    dtype = (
+        F.when(F.col("n_values") == 0, "string")
+        .when(F.col("n_values") == F.col("integers"), "bigint")
+        .when(F.col("n_values") == F.col("numbers"), "double")
+        .when(F.col("n_values") == F.col("booleans"), "boolean")
+        .otherwise("string")
+    )
+    return counts.select("field", dtype.alias("type"), "n_values")
+
+
+def typed_objects(objects: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The variant objects `obj` as a table with a column of the given type per field.
+
+    Column names that differ only in case cannot stand in one table, so the later ones get a
+    number: `id` after `Id` becomes `id_2`.
+    """
+    taken: set[str] = set()
+    columns = []
+    for field, dtype in types.items():
+        name, n = field, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{field}_{n}"
+        taken.add(name.lower())
+        columns.append(F.try_variant_get(F.col("fields")[F.lit(field)], "$", dtype).alias(name))
+    return _fields(objects).select(*columns)
