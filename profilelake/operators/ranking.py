@@ -27,9 +27,10 @@ from profilelake.session import fresh_path
 _ROW_INDEX_MASK = (1 << 33) - 1
 
 # Candidate rows kept beyond k when a top fraction is prefiltered on an approximate cut,
-# as a share of the scored rows. It dwarfs percentile_approx's rank error of 1/accuracy.
+# as a share of the scored rows. It dwarfs percentile_approx's rank error of 1/accuracy, and a
+# coarse sketch keeps the merge of one sketch per scan task small.
 _PREFILTER_MARGIN = 0.01
-_PREFILTER_ACCURACY = 10_000
+PREFILTER_ACCURACY = 1_000
 
 # Rows per range partition when the number of rows to rank is known, so partitions stay a few
 # hundred megabytes however large the table; never fewer than the session's shuffle partitions.
@@ -106,7 +107,7 @@ def score_profile(df: DataFrame, score: str) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("rows"),
         F.count(score).alias("scored"),
-        F.percentile_approx(score, F.array(*[F.lit(p) for p in QUANTILE_GRID]), _PREFILTER_ACCURACY).alias(
+        F.percentile_approx(score, F.array(*[F.lit(p) for p in QUANTILE_GRID]), PREFILTER_ACCURACY).alias(
             "quantiles"
         ),
     ]

@@ -14,20 +14,24 @@ def approx_distinct(df: DataFrame, column: str, alias: str, rsd: float = 0.01) -
     return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(alias))
 
 
+# Tasks that merge the sketches of the scan tasks before the last merge.
+MERGE_TASKS = 256
+
+
 def approx_quantiles(
-    df: DataFrame, column: str, probabilities: list[float], alias: str, accuracy: int = 10_000
+    df: DataFrame, column: str, probabilities: list[float], alias: str, sketch_size: int = 16_384
 ) -> DataFrame:
     """One row per probability p: p and an approximate p-quantile of the non-null values.
 
-    The rank error is at most 1/accuracy of the number of values; every returned value occurs in
-    the column. No rows when the column holds no value.
+    KLL sketches are merged in two steps, so that the last task gets MERGE_TASKS of them at most,
+    however many tasks scan the table. At the default size a quantile's rank is off by less than
+    0.05% of the number of values (with 99% confidence), and exact up to `sketch_size` values;
+    every returned value occurs in the column. No rows when the column holds no value.
     """
-    quantiles = df.agg(
-        F.percentile_approx(column, F.array(*[F.lit(p) for p in probabilities]), accuracy).alias("_q")
-    )
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probabilities]).alias("p"), F.col("_q").alias(alias))
-    return (
-        quantiles.where(F.col("_q").isNotNull())
-        .select(F.explode(pairs).alias("_pair"))
-        .select(F.col("_pair.p").alias("p"), F.col(f"_pair.{alias}").cast("double").alias(alias))
-    )
+    values = df.select(F.col(column).cast("double").alias("value")).where(F.col("value").isNotNull())
+    grouped = values.withColumn("task", F.spark_partition_id() % MERGE_TASKS).groupBy("task")
+    sketches = grouped.agg(F.kll_sketch_agg_double("value", sketch_size).alias("sketch"))
+    merged = sketches.agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"), F.count("sketch").alias("n"))
+    ranks = F.array(*[F.lit(float(p)) for p in probabilities])
+    pairs = F.arrays_zip(ranks.alias("p"), F.kll_sketch_get_quantile_double("sketch", ranks).alias(alias))
+    return merged.where("n > 0").select(F.inline(pairs))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilelake.functions import any_positive, exact_mean, exact_sum, message, money_text, ratio
-from profilelake.operators.ranking import QUANTILE_GRID, fraction_size, score_profile, top_rows
+from profilelake.operators.ranking import PREFILTER_ACCURACY, QUANTILE_GRID, fraction_size, score_profile, top_rows
 
 
 
@@ -163,6 +163,6 @@ def report_scalars(silver: DataFrame) -> DataFrame:
         F.count_if(male_buyer()).alias("eligible"),
         F.count_if(male_buyer() & score.isNotNull()).alias("scored"),
         F.percentile_approx(
-            F.when(male_buyer(), score), F.array(*[F.lit(p) for p in QUANTILE_GRID]), 10_000
+            F.when(male_buyer(), score), F.array(*[F.lit(p) for p in QUANTILE_GRID]), PREFILTER_ACCURACY
         ).alias("quantiles"),
     )

@@ -111,3 +111,7 @@ def test_sketches_stay_in_their_bounds(spark, small):
         assert positions and min(abs(pos - target) for pos in positions) <= 0.001 * m + 1
     deciles = jobs.approx_campaign_deciles(spark, small).collect()
     assert [p for p, _ in deciles] == [round(0.1 * i, 1) for i in range(1, 10)]
+    ranking = jobs.campaign_ranking(spark, small).collect()
+    scores = sorted(r.avg_cost_spent_by_customer for r in ranking if r.avg_cost_spent_by_customer is not None)
+    # So few scores fit the sketch as they are.
+    assert [v for _, v in deciles] == [scores[-(-i * len(scores) // 10) - 1] for i in range(1, 10)]
