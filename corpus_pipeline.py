@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from profilelake.llm.language import UNDETERMINED, fit_language_model, predict_language
 from profilelake.llm.mixing import mix_documents
-from profilelake.llm.near_duplicates import near_duplicates
+from profilelake.llm.near_duplicates import one_of_each
 from profilelake.llm.packing import pack_documents
 from profilelake.llm.repeats import remove_repeats
 from profilelake.session import fresh_path
@@ -29,8 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near-duplicates: the one with the smallest doc_id."""
-    kept = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    return one_of_each(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -196,7 +196,8 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
     dice = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000.0
     for lang, size in sizes.items():
         kept = kept | ((F.col("lang") == lang) & (dice < share / size))
-    sample = usable.where(kept).orderBy(F.xxhash64("text"), "lang").limit(2 * sample_rows).toPandas()
+    # Of many copies of a text, one is enough.
+    sample = usable.where(kept).distinct().orderBy(F.xxhash64("text"), "lang").limit(2 * sample_rows).toPandas()
     languages = sorted(sizes)
     ngrams = Ngrams()
     rows = [text_features(text, ngrams, idf) for text in sample["text"]]

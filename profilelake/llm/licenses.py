@@ -209,6 +209,8 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             out.insert(0, "id", batch["id"])
             yield out
 
-    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(scan, f"id {kind}, {SCAN_SCHEMA}").withColumnRenamed("id", id_column)
+    # Ids travel as text, as pandas turns whole numbers beside nulls into floats.
+    rows = docs.select(docs[id_column].cast("string").alias("id"), docs[text_column].alias("text"))
+    found = rows.mapInPandas(scan, f"id string, {SCAN_SCHEMA}")
+    kind = docs.schema[id_column].dataType
+    return found.withColumn("id", found["id"].cast(kind)).withColumnRenamed("id", id_column)

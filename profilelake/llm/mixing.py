@@ -8,6 +8,7 @@ permuted blocks and is shuffled within itself.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +18,12 @@ from pyspark.sql import functions as F
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
+# A source has at least this many blocks, and the mix this many shards. Both grow with the table:
+# there is a block for every `BLOCK_DOCS` documents, and a shard for every `SHARD_DOCS`.
 BLOCKS_PER_SOURCE = 4_096
+BLOCK_DOCS = 8_192
 OUTPUT_SHARDS = 64
+SHARD_DOCS = 131_072
 
 
 def word_count(text: Column) -> Column:
@@ -97,12 +102,16 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
     )
 
 
-def dealt(docs: DataFrame) -> DataFrame:
-    """`docs(doc_id, text, source)` with the `size` and, within its source, the `block` of each row."""
+def dealt(docs: DataFrame, n_docs: int) -> DataFrame:
+    """`docs(doc_id, text, source)` with the `size` and, within its source, the `block` of each row.
+
+    `n_docs`, the number of all documents, tells how many blocks there are.
+    """
+    blocks = max(BLOCKS_PER_SOURCE, math.ceil(n_docs / BLOCK_DOCS))
     return docs.withColumns(
         {
             "size": word_count(F.col("text")),
-            "block": F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS_PER_SOURCE)).cast("int"),
+            "block": F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"),
         }
     )
 
@@ -151,10 +160,9 @@ def mix_plan(docs: DataFrame, seed: int = 0, shards: int = OUTPUT_SHARDS) -> Dat
         group = group.astype({"source": object}).sort_values("block", ignore_index=True)
         copies = np.repeat(np.arange(len(group)), group["copies"])
         copies = np.random.default_rng(seed + 1).permutation(copies)
-        placed: list[list[int]] = [[] for _ in range(len(group))]
         drawn_for = np.repeat(np.arange(shards), share["shares"].iloc[0])
-        for block, shard in zip(copies, drawn_for, strict=True):
-            placed[block].append(int(shard))
+        by_block = drawn_for[np.argsort(copies, kind="stable")]
+        placed = np.split(by_block, np.cumsum(group["copies"])[:-1])
         return group.assign(shards=placed).drop(columns=["words", "copies"])
 
     return (
@@ -180,21 +188,24 @@ def mix_report(docs: DataFrame, seed: int = 0) -> DataFrame:
     size 0, and documents without a source are a source of their own. The same rows give the same
     mix, in whatever order they come. Rows that repeat a document are mixed like any others.
     """
-    rows = dealt(docs.select("doc_id", "text", "source")).drop("text")
+    rows = dealt(docs.select("doc_id", "text", "source"), docs.count()).drop("text")
     return with_plan(rows, mix_plan(rows, seed)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken")
     )
 
 
-def mix_documents(docs: DataFrame, seed: int = 0, shards: int = OUTPUT_SHARDS) -> DataFrame:
+def mix_documents(docs: DataFrame, seed: int = 0, shards: int | None = None) -> DataFrame:
     """The mixed documents themselves: a row per copy taken, with the columns of `docs`.
 
-    Rows come in `shards` partitions, each a random sample of the mix in random order.
+    Rows come in `shards` partitions, each a random sample of the mix in random order. Unless it is
+    given, their number follows from that of the documents.
     """
-    key = dealt(docs.select("doc_id", "text", "source")).drop("text")
+    n_docs = docs.count()
+    shards = shards or max(OUTPUT_SHARDS, math.ceil(n_docs / SHARD_DOCS))
+    key = dealt(docs.select("doc_id", "text", "source"), n_docs).drop("text")
     plan = mix_plan(key, seed, shards).select("source", "block", "shards")
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source")
-    taken = with_plan(dealt(rows).drop("text", "size"), plan).select(
+    taken = with_plan(dealt(rows, n_docs).drop("text", "size"), plan).select(
         "doc", "doc_id", F.posexplode("shards").alias("copy", "shard")
     )
     return (

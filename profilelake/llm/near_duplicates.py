@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelake.llm.repeats import packed
@@ -43,6 +43,11 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def row_key() -> Column:
+    """Key of a document by its number and text: numbers may be null or stand for several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def shingles(words: list[bytes], known: WordHashes) -> np.ndarray:
     """Distinct shingle hashes of a text, sorted. Fewer than five words are one shingle."""
     hashes, _ = known.of([words])
@@ -51,7 +56,7 @@ def shingles(words: list[bytes], known: WordHashes) -> np.ndarray:
 
 def sketches(docs: DataFrame, n_samples: int) -> DataFrame:
     """The set key of every document and its sampled shingles: doc_id, key, set_key, samples."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema["doc_id"].dataType
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -66,8 +71,10 @@ def sketches(docs: DataFrame, n_samples: int) -> DataFrame:
                 samples.append(np.min(least, axis=0).view(np.int64) if least else np.zeros(n_samples, np.int64))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "set_key": keys, "samples": samples})
 
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    return rows.mapInPandas(read, f"doc_id {kind}, key long, set_key binary, samples array<long>")
+    # Ids travel as text, as pandas turns whole numbers beside nulls into floats.
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), row_key().alias("key"), "text")
+    read_rows = rows.mapInPandas(read, "doc_id string, key long, set_key binary, samples array<long>")
+    return read_rows.withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def path_groups(sets: DataFrame, runs: int, depth: int = DEPTH) -> DataFrame:
@@ -188,8 +195,19 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     `threshold`. Texts that hang together by links share a class, named after its smallest doc_id;
     a text like no other is a class of its own. `n_links` counts linked rows, copies included.
     Texts of fewer than five words are one shingle; those without words, and null, equal each
-    other.
+    other. A class whose rows all lack a doc_id has none either.
     """
+    return text_classes(docs, threshold).select("doc_id", "class_id", "n_links")
+
+
+def one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of `docs` without near-duplicates: of each class, the row with the smallest doc_id."""
+    kept = text_classes(docs, threshold).where("key = first_key").select(F.col("key").alias("_key")).distinct()
+    return docs.withColumn("_key", row_key()).join(kept, "_key").dropDuplicates(["_key"]).select(docs.columns)
+
+
+def text_classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """What `near_duplicates` returns, with the key of every row and of the first row of its class."""
     docs = in_short_batches(docs)
     spark = docs.sparkSession
     runs = runs_needed(threshold)
@@ -198,7 +216,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         spark,
         members.groupBy("set_key").agg(
             F.min("key").alias("node"),
-            F.min("doc_id").alias("first_doc"),
+            F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key")).alias("first"),
             F.count("*").alias("copies"),
             F.any_value("samples").alias("samples"),
         ),
@@ -213,7 +231,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             texts = [unpack.decompress(text) if text else b"" for text in batch.pop("text")]
             yield batch.assign(shingles=[shingles(text.split(), known).tobytes() for text in texts])
 
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("node"), packed("text").alias("text"))
+    texts = docs.select(row_key().alias("node"), packed("text").alias("text"))
     grouped_sets = (
         texts.join(paths.join(sets.select("node", "copies"), "node"), "node")
         .select("node", "copies", "paths", "text")
@@ -237,11 +255,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "similarity-links",
     )
     roots = components(links.select("node", "root"))
-    linked = sets.select("set_key", "node", "first_doc", "copies").join(roots, "node", "left").join(
+    linked = sets.select("set_key", "node", "first", "copies").join(roots, "node", "left").join(
         links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
     )
     linked = linked.withColumn("root", F.coalesce("root", "node"))
-    classes = linked.groupBy("root").agg(F.min("first_doc").alias("class_id"))
+    classes = linked.groupBy("root").agg(F.min("first").alias("first"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    by_set = linked.join(classes, "root").select("set_key", "class_id", n_links.alias("n_links"))
-    return members.select("doc_id", "set_key").join(by_set, "set_key").select("doc_id", "class_id", "n_links")
+    by_set = linked.drop("first").join(classes, "root").select(
+        "set_key", F.col("first.doc_id").alias("class_id"), F.col("first.key").alias("first_key"), n_links.alias("n_links")
+    )
+    return members.select("doc_id", "key", "set_key").join(by_set, "set_key").drop("set_key")

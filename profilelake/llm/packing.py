@@ -81,8 +81,12 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Pieces are dealt at random into shards of about `SHARD_PIECES`, each packed longest first.
     """
     n_words = F.col("size")
+    # Ids travel as text, as pandas turns whole numbers beside nulls into floats.
     pieces = docs.select(
-        "doc_id", "source", F.xxhash64("text").alias("cluster"), word_count(F.col("text")).alias("size")
+        F.col("doc_id").cast("string").alias("doc_id"),
+        "source",
+        F.xxhash64("text").alias("cluster"),
+        word_count(F.col("text")).alias("size"),
     ).select(
         "doc_id",
         "source",
@@ -117,9 +121,9 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         group["offset"] = [offset for _, offset in places]
         return group[placed_columns]
 
-    kind = pieces.schema["doc_id"].dataType.simpleString()
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard")
-    return pieces.groupBy(shard).applyInPandas(
+    placed = pieces.groupBy(shard).applyInPandas(
         pack,
-        f"doc_id {kind}, piece int, first_word long, n_words long, sequence_id long, offset long",
+        "doc_id string, piece int, first_word long, n_words long, sequence_id long, offset long",
     )
+    return placed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

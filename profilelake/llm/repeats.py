@@ -156,7 +156,9 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("at").alias("at"))
         .where("n = 1")
     )
-    found = marks.join(positions(lone, "lone"), "key", "left")
+    found = marks.join(positions(lone, "lone"), "key", "left").withColumnsRenamed(
+        {"key": "_key", "marks": "_marks", "lone": "_lone"}
+    )
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def keep(texts: pd.Series, marks: pd.Series, lone: pd.Series) -> pd.DataFrame:
@@ -179,7 +181,7 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
         docs.drop(*ADDED)
         .withColumns({"_key": key, "_packed": packed("text")})
         .drop("text")
-        .join(found.withColumnRenamed("key", "_key"), "_key", "left")
-        .withColumn("_kept", keep("_packed", "marks", "lone"))
+        .join(found, "_key", "left")
+        .withColumn("_kept", keep("_packed", "_marks", "_lone"))
         .select(*(name for name in docs.columns if name not in (*ADDED, "text")), "_kept.*")
     )

@@ -38,14 +38,14 @@ def base32_sha1(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def warc_record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One WARC record; a revisit leaves the payload out and names the record that has it."""
     revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (b"" if revisit else payload)
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<{_ID}{page_id}>",
+        "WARC-Record-ID": f"<{_ID}{page_id or ''}>",
         "WARC-Date": date,
         "WARC-Target-URI": None if url is None else "".join(url.split()),
         "WARC-Refers-To": f"<{_ID}{refers_to}>" if revisit else None,
@@ -80,7 +80,8 @@ def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0, date: str = CAPT
 
     The result has the columns of a binary-file listing: path, length, content. A null html is an
     empty payload. Of pages with equal payloads of at least `min_revisit_bytes`, the one with the
-    largest page_id keeps the payload and the others become revisits of it.
+    largest page_id keeps the payload and the others become revisits of it. Pages without an id
+    revisit one with an id; copies that all lack one, or repeat the largest, all keep the payload.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = pages.withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
@@ -91,10 +92,15 @@ def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0, date: str = CAPT
         rows.where(large)
         .select("page_id", "digest")
         .join(kept.where("n > 1"), "digest")
-        .where("page_id < kept")
-        .select("page_id", "digest", F.col("kept").alias("refers_to"))
+        .where(F.coalesce(F.col("page_id") < F.col("kept"), F.col("kept").isNotNull()))
+        .select(
+            F.col("page_id").alias("copy_id"),
+            F.col("digest").alias("copy_digest"),
+            F.col("kept").cast("string").alias("refers_to"),
+        )
         .distinct()
     )
+    is_copy = F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, number = TaskContext.get().partitionId(), 0
@@ -107,9 +113,8 @@ def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0, date: str = CAPT
             return pd.DataFrame({"path": [path], "length": [len(content)], "content": [content]})
 
         for batch in batches:
-            refers = [None if pd.isna(value) else int(value) for value in batch["refers_to"]]
             for page, url, html, target in zip(
-                batch["page_id"], batch["url"], batch["html"], refers, strict=True
+                batch["page_id"], batch["url"], batch["html"], batch["refers_to"], strict=True
             ):
                 record = warc_record(page, url, html.encode(), target, date)
                 packed = zlib.compress(record, 1, wbits=31)
@@ -121,8 +126,11 @@ def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0, date: str = CAPT
         if records:
             yield flush()
 
-    return rows.join(revisits, ["page_id", "digest"], "left").mapInPandas(
-        write, "path string, length long, content binary"
+    # Ids travel as text, as pandas turns whole numbers beside nulls into floats.
+    return (
+        rows.join(revisits, is_copy, "left")
+        .select(F.col("page_id").cast("string").alias("page_id"), "url", "html", "refers_to")
+        .mapInPandas(write, "path string, length long, content binary")
     )
 
 
@@ -190,7 +198,7 @@ def read_record(record: bytes) -> dict:
     # A revisit has no payload; the HTTP header it repeats still tells the payload's length.
     length = int(http.decode().partition("Content-Length: ")[2].split("\r\n")[0]) if revisit else len(body)
     digest = headers["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else base32_sha1(body)
-    page = lambda name: int(headers[name].strip("<>").removeprefix(_ID)) if name in headers else None
+    page = lambda name: headers.get(name, "").strip("<>").removeprefix(_ID) or None
     return {
         "page_id": page("WARC-Record-ID"),
         "payload_bytes": length,
@@ -210,8 +218,8 @@ def read_archives(packages: DataFrame, with_payload: bool = True) -> DataFrame:
     payload. Null or empty content holds no record; content that is no ZIP file is an error.
     """
     schema = (
-        "page_id long, payload_bytes long, payload_digest string, record_type string, "
-        "refers_to long, url string" + ", payload binary" * with_payload
+        "page_id string, payload_bytes long, payload_digest string, record_type string, "
+        "refers_to string, url string" + ", payload binary" * with_payload
     )
     names = [field.split()[0] for field in schema.split(", ")]
 
@@ -225,7 +233,7 @@ def read_archives(packages: DataFrame, with_payload: bool = True) -> DataFrame:
                     read_record(zlib.decompress(package[start : start + length], wbits=31))
                     for start, length in record_places(package)
                 ]
-                out = pd.DataFrame(rows, columns=names)
-                yield out.astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=names)
 
-    return packages.select("content").mapInPandas(read, schema)
+    records = packages.select("content").mapInPandas(read, schema)
+    return records.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
