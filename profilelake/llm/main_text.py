@@ -54,6 +54,22 @@ _AROUND = frozenset(
 _ARTICLE = frozenset(["article", "main"])
 _ARTICLE_NAMES = frozenset(["article", "articlebody", "content", "entry", "main", "post", "story"])
 _AROUND_MARK, _ARTICLE_MARK = "!", "*"
+# Elements that never wrap an article, unless it is marked as one.
+_NO_WRAPPER = frozenset("aside button dialog footer head header menu nav select".split())
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element of a page: its step in paths, the step without a mark as surroundings, its text."""
+
+    tag: str
+    step: str
+    inner_step: str
+    chars: int = 0
+
+    @property
+    def around(self) -> bool:
+        return self.step.endswith(_AROUND_MARK)
 
 
 @dataclass(frozen=True)
@@ -68,29 +84,74 @@ class Part:
     pages: int = 1
 
 
-def segment(tag: str, attributes: str) -> str:
-    """An element's step in a path: its tag, marked if it holds an article or stands around one."""
+def element(tag: str, attributes: str) -> Element:
+    """An element with its step in a path: its tag, marked if it holds an article or stands around one."""
     names = " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)) if attributes else ""
     words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if tag in _AROUND or words & _AROUND:
-        return tag + _AROUND_MARK
+    inner = tag
     if tag in _ARTICLE or words & _ARTICLE_NAMES or "articlebody" in names.lower():
-        return tag + _ARTICLE_MARK
-    return tag
+        inner = tag + _ARTICLE_MARK
+    around = tag not in ("html", "body") and (tag in _AROUND or words & _AROUND)
+    return Element(tag, tag + _AROUND_MARK if around else inner, inner)
+
+
+def free_wrappers(found: list[tuple[tuple[Element, ...], str]]) -> None:
+    """Take the mark as surroundings from elements that hold the article of the page.
+
+    Such an element holds an article or main element with more text than stands outside all
+    surroundings, where no other one is. On a page without any, it holds most of the text, and
+    three times as much as stands outside.
+    """
+    total = sum(len(text) for _, text in found)
+    while True:
+        free, open_articles = 0, set()
+        articles: dict[Element, tuple[Element, ...]] = {}
+        wrappers: dict[Element, None] = {}
+        for chain, text in found:
+            first = next((at for at, held in enumerate(chain) if held.around), None)
+            if first is None:
+                free += len(text)
+                open_articles.update(held for held in chain if held.inner_step.endswith(_ARTICLE_MARK))
+            else:
+                wrappers[chain[first]] = None
+                for at in range(first + 1, len(chain)):
+                    if chain[at].tag in _ARTICLE and not chain[at].around:
+                        articles[chain[at]] = chain[:at]
+        if not wrappers:
+            return
+        largest = max(articles, key=lambda held: held.chars, default=None)
+        if largest and largest.chars > free and not any(
+            held.tag in _ARTICLE and held not in articles[largest] for held in open_articles
+        ):
+            holders = [held for held in articles[largest] if held.around]
+        elif not open_articles:
+            holders = [
+                held
+                for held in wrappers
+                if held.tag not in _NO_WRAPPER and 2 * held.chars > total and held.chars >= 3 * free
+            ]
+        else:
+            return
+        if not holders:
+            return
+        for held in holders:
+            held.step = held.inner_step
 
 
 def blocks(page: str | None) -> list[tuple[str, str]]:
     """Text blocks of a page in order, as (path, text): references decoded, white space folded."""
     page = page or ""
-    stack: list[tuple[str, str]] = []
-    found: list[tuple[str, str]] = []
+    stack: list[Element] = []
+    found: list[tuple[tuple[Element, ...], str]] = []
     pieces: list[str] = []
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            found.append(("/".join(step for _, step in stack), text))
+            found.append((tuple(stack), text))
+            for held in stack:
+                held.chars += len(text)
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -100,31 +161,32 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         if not tag:
             continue
         closing = token[2] or token[5]
-        step = tag if closing else segment(tag, token[4] or token[7] or "")
+        opened = None if closing else element(tag, token[4] or token[7] or "")
         if tag == "br":
             pieces.append(" ")
-        elif tag in _INLINE and not step.endswith(_AROUND_MARK):
-            if closing and any(name == tag for name, _ in stack):
+        elif tag in _INLINE and not (opened and opened.around):
+            if closing and any(held.tag == tag for held in stack):
                 close_block()
-                while stack.pop()[0] != tag:
+                while stack.pop().tag != tag:
                     pass
         elif tag in _VOID:
             close_block()
         elif closing:
             close_block()
-            if any(name == tag for name, _ in stack):
-                while stack.pop()[0] != tag:
+            if any(held.tag == tag for held in stack):
+                while stack.pop().tag != tag:
                     pass
         else:
             close_block()
-            if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == tag:
+            if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1].tag == tag:
                 stack.pop()  # its end tag may be left out
-            elif tag not in _INLINE and stack and stack[-1][0] == "p":
+            elif tag not in _INLINE and stack and stack[-1].tag == "p":
                 stack.pop()  # a block ends the paragraph before it
-            stack.append((tag, step))
+            stack.append(opened)
     pieces.append(page[at:])
     close_block()
-    return found
+    free_wrappers(found)
+    return [("/".join(held.step for held in chain), text) for chain, text in found]
 
 
 def fold_repeats(parts: list[Part]) -> list[Part]:

@@ -296,3 +296,20 @@ def test_zip64_directory_is_read():
     assert bytes(package[start : start + length]) == b"b.txt" * 3 and method == 0
     with pytest.raises(ValueError, match="not a ZIP"):
         web_archives.zip_members(memoryview(b"text"))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="right-sidebar"><nav>Menu</nav><article>{}</article></body>',
+        '<body><div class="has-comments"><article>{}</article><div class="comments"><p>Nice</div></div></body>',
+        "<body><form><header>Site</header><div>{}</div><footer>End</footer></form></body>",
+        '<main><div class="with-sidebar"><article>{}</article><aside>More</aside></div></main>',
+        '<div><div>{}</div><div class="related"><article>Next</article></div></div>',
+        '<article>{}<section class="comments"><p>A comment that is much longer than the article</section></article>',
+    ],
+)
+def test_an_element_that_holds_the_article_is_no_surroundings(spark, page):
+    # Invented pages.
+    table = spark.createDataFrame([("http://h.example/", page.format("<h1>Head</h1><p>Some text"))], "url string, html string")
+    assert main_text.extract_main_text(table).first().text == "Head Some text"
