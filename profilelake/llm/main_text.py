@@ -1,17 +1,20 @@
-"""Main text of web pages, through wrappers inferred from the pages of each host.
-
-A page is read as a stream of text blocks, each under its path of elements. The streams of one
-host are aligned one after another into a wrapper, a regular expression without unions: blocks
-that only some pages have become optional, runs of like blocks become repeated groups, and texts
-that differ become slots. The wrapper then tells which paths of the host hold the article.
+"""Main text of web pages, through wrappers inferred from the pages of each host's templates.
+
+A page is read as a stream of text blocks, each under its path of elements. Its article is what
+it marks as such, or else what stands under the element that holds most of its text. Pages of a
+host with the same such element are one template. Their streams are aligned one after another into
+a wrapper, a regular expression without unions: blocks that only some pages have become optional,
+runs of like blocks become repeated groups, and texts that differ become slots. What is no slot
+belongs to the template, not to the article. Marked articles are whole as they are and need none.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass, replace
 from difflib import SequenceMatcher
 
@@ -27,6 +30,8 @@ from profilelake.sources.tables import read_table, write_table
 BROADCAST_BYTES = 16 << 20
 MERGE_LEVELS = (256, 1)
 LONGEST_GROUP = 4
+# The element with the article has this share of the text outside the surroundings.
+ARTICLE_SHARE = 0.8
 TEMPLATE_PAGES = 3
 
 # Elements without text of their own for the reader, with all they hold.
@@ -44,6 +49,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var".split()
 )
+# Elements that are parts of a text and hold no whole article.
+_TEXT_PARTS = frozenset("blockquote dd details dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre table ul".split())
 # Elements, and words in class, id or role, that mark what stands around an article.
 _AROUND = frozenset(
     "aside button dialog footer form head header menu nav select "
@@ -80,7 +87,6 @@ class Part:
     text: str | None
     optional: bool = False
     repeated: bool = False
-    chars: int = 0
     pages: int = 1
 
 
@@ -201,20 +207,18 @@ def fold_repeats(parts: list[Part]) -> list[Part]:
             paths = tuple(path for p in last for path in p.paths)
             earlier = folded[-length - 1]
             if earlier.paths == paths and (length > 1 or earlier.repeated or part.paths == earlier.paths):
-                chars = earlier.chars + sum(p.chars for p in last)
-                folded[-length - 1 :] = [replace(earlier, text=None, repeated=True, chars=chars)]
+                folded[-length - 1 :] = [replace(earlier, text=None, repeated=True)]
                 break
             if length > 1 and paths == tuple(path for p in before for path in p.paths):
-                chars = sum(p.chars for p in (*before, *last))
                 optional = all(p.optional for p in before)
-                folded[-2 * length :] = [Part(paths, None, optional, True, chars, before[0].pages)]
+                folded[-2 * length :] = [Part(paths, None, optional, True, before[0].pages)]
                 break
     return folded
 
 
 def page_parts(found: list[tuple[str, str]]) -> list[Part]:
     """The wrapper of a single page."""
-    return fold_repeats([Part((path,), text, chars=len(text)) for path, text in found])
+    return fold_repeats([Part((path,), text) for path, text in found])
 
 
 def align(left: list[Part], right: list[Part]) -> list[Part]:
@@ -238,45 +242,62 @@ def join_parts(a: Part, b: Part) -> Part:
         a.text if a.text == b.text else None,
         a.optional or b.optional,
         a.repeated or b.repeated,
-        a.chars + b.chars,
         a.pages + b.pages,
     )
 
 
-def article_paths(wrapper: list[Part]) -> list[str]:
-    """Paths of a host whose blocks belong to the article.
+def article_blocks(found: list[tuple[str, str]]) -> tuple[str | None, list[tuple[str, str]]]:
+    """The blocks of a page's article, and the path of the element that holds them.
 
-    Nothing around an article counts. Where the host marks its articles, all else that stands in
-    them does; otherwise the slots under the element that holds most of the text do, while texts
-    that stay the same on several pages belong to the template.
+    Nothing around an article counts. Where the page marks its article, all else that stands in it
+    does, and the path is None; otherwise all under the element that holds most of the text does.
     """
-    chars: dict[str, int] = {}
-    fixed: set[str] = set()
-    for part in wrapper:
-        for path in part.paths:
-            if _AROUND_MARK not in path:
-                chars[path] = chars.get(path, 0) + part.chars
-                if part.text is not None and part.pages >= TEMPLATE_PAGES:
-                    fixed.add(path)
-    marked = [path for path in chars if _ARTICLE_MARK in path]
+    free = [block for block in found if _AROUND_MARK not in block[0]]
+    marked = [block for block in free if _ARTICLE_MARK in block[0]]
+    size = lambda some: sum(len(text) for _, text in some)
     if marked:
-        inner = [path for path in marked if f"article{_ARTICLE_MARK}" in path]
-        return sorted(inner or marked)
-    slots = {path: size for path, size in chars.items() if path not in fixed}
-    if not slots:
-        return sorted(chars)
-    root, total = "", sum(slots.values())
+        # An article element with little of the marked text is a teaser beside the article.
+        inner = [block for block in marked if f"article{_ARTICLE_MARK}" in block[0]]
+        return None, inner if size(inner) >= (1 - ARTICLE_SHARE) * size(marked) else marked
+    root, total = "", size(free)
     while True:
         below: dict[str, int] = {}
-        for path, size in slots.items():
+        for path, text in free:
+            path += "/"
             if path.startswith(root) and (rest := path[len(root) :]):
-                child = f"{root}{rest.split('/')[0]}/"
-                if child.rstrip("/") != path:
-                    below[child] = below.get(child, 0) + size
+                child = rest.split("/")[0]
+                below[child] = below.get(child, 0) + len(text)
         best = max(below, key=below.get, default="")
-        if not best or below[best] < 0.8 * total:
-            return sorted(path for path in slots if path.startswith(root))
-        root = best
+        if not best or best in _TEXT_PARTS or below[best] < ARTICLE_SHARE * total:
+            return root, [block for block in free if f"{block[0]}/".startswith(root)]
+        root += f"{best}/"
+
+
+def block_key(root: str, path: str, text: str) -> str:
+    """Short key of a block that a template has on its pages."""
+    return hashlib.blake2b(f"{root}\n{path}".encode(), digest_size=12).hexdigest()
+
+
+def template_keys(root: str, wrapper: list[Part]) -> list[str]:
+    """Keys of the blocks of a wrapper that stay the same on several pages."""
+    return sorted(
+        {
+            block_key(root, path, part.text)
+            for part in wrapper
+            for path in part.paths
+            if part.text is not None and part.pages >= TEMPLATE_PAGES
+        }
+    )
+
+
+def article_text(page: str | None, fixed: Collection[str]) -> str:
+    """Text of a page's article without the blocks whose keys are in `fixed`, unless no other is left."""
+    root, held = article_blocks(blocks(page))
+    own = held
+    if root is not None and len(fixed):
+        fixed = set(fixed)
+        own = [(path, text) for path, text in held if block_key(root, path, text) not in fixed]
+    return " ".join(text for _, text in own or held)
 
 
 def _dump(wrapper: list[Part]) -> str:
@@ -288,71 +309,73 @@ def _load(text: str) -> list[Part]:
 
 
 def host_rules(pages: DataFrame) -> DataFrame:
-    """Article paths of every host, from all of its pages: host, paths. `pages` has host and html.
+    """Keys of the blocks that belong to the templates of each host: host, fixed. `pages` has host and html.
 
-    Each task aligns the pages it reads; the tasks' wrappers are then aligned per host, in two
+    Each task aligns the pages it reads; the tasks' wrappers are then aligned per template, in two
     steps, so that a host with most of the pages is no task's burden.
     """
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wrappers: dict[str, list[Part]] = {}
+        wrappers: dict[tuple[str, str], list[Part]] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"], strict=True):
-                parts = page_parts(blocks(page))
-                wrappers[host] = align(wrappers[host], parts) if host in wrappers else parts
+                root, held = article_blocks(blocks(page))
+                if root is not None and held:
+                    parts, template = page_parts(held), (host, root)
+                    wrappers[template] = align(wrappers[template], parts) if template in wrappers else parts
         task = TaskContext.get().partitionId()
-        for host, wrapper in wrappers.items():
-            yield pd.DataFrame({"host": [host], "task": [task], "wrapper": [_dump(wrapper)]}, dtype=object)
+        for (host, root), wrapper in wrappers.items():
+            row = {"host": [host], "root": [root], "task": [task], "wrapper": [_dump(wrapper)]}
+            yield pd.DataFrame(row, dtype=object)
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         texts = sorted(group["wrapper"])
         wrapper = _load(texts[0])
         for text in texts[1:]:
             wrapper = align(wrapper, _load(text))
-        first = group.iloc[0]
-        return pd.DataFrame({"host": [first["host"]], "task": [first["task"]], "wrapper": [_dump(wrapper)]}, dtype=object)
+        return group.head(1).assign(wrapper=[_dump(wrapper)])
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            paths = [article_paths(_load(wrapper)) for wrapper in batch["wrapper"]]
-            yield pd.DataFrame({"host": batch["host"].tolist(), "paths": paths}, dtype=object)
+            rows = zip(batch["root"], batch["wrapper"], strict=True)
+            keys = [template_keys(root, _load(wrapper)) for root, wrapper in rows]
+            yield pd.DataFrame({"host": batch["host"].tolist(), "fixed": keys}, dtype=object)
 
-    schema = "host string, task int, wrapper string"
+    schema = "host string, root string, task int, wrapper string"
     wrappers = pages.select("host", "html").mapInPandas(infer, schema)
     for parts in MERGE_LEVELS:
-        wrappers = wrappers.groupBy("host", F.pmod("task", F.lit(parts))).applyInPandas(merge, schema)
-    return wrappers.mapInPandas(choose, "host string, paths array<string>")
+        wrappers = wrappers.groupBy("host", "root", F.pmod("task", F.lit(parts))).applyInPandas(merge, schema)
+    keys = wrappers.mapInPandas(choose, "host string, fixed array<string>").where(F.size("fixed") > 0)
+    return keys.groupBy("host").agg(F.flatten(F.collect_list("fixed")).alias("fixed"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """`pages(url, html)` with the article of each page in `text`, its blocks joined by one space.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
-    A null or empty html gives an empty text; pages without a host in their url count as one host.
+    A null or empty html gives an empty text; pages without a host in their url are each read alone.
     A column of `pages` named `text` is replaced.
     """
     spark = pages.sparkSession
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
     path = fresh_path(spark, "host-rules")
-    write_table(host_rules(pages.select(host.alias("host"), "html")), path)
-    rules = read_table(spark, path).withColumnsRenamed({"host": "_host", "paths": "_paths"})
-    size = rules.agg(F.sum(F.length(F.to_json("_paths")) + F.length("_host"))).first()[0] or 0
+    write_table(host_rules(pages.select(host.alias("host"), "html").where("host != ''")), path)
+    rules = read_table(spark, path).withColumnsRenamed({"host": "_host", "fixed": "_fixed"})
+    size = rules.agg(F.sum(F.length(F.to_json("_fixed")) + F.length("_host"))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         rules = F.broadcast(rules)
 
     @F.pandas_udf("string")
     def article(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for page_column, path_column in columns:
-            texts = []
-            for page, paths in zip(page_column, path_column, strict=True):
-                held = set(() if paths is None else paths)
-                texts.append(" ".join(text for path, text in blocks(page) if path in held))
+        for page_column, fixed_column in columns:
+            rows = zip(page_column, fixed_column, strict=True)
+            texts = [article_text(page, () if fixed is None else fixed) for page, fixed in rows]
             yield pd.Series(texts, dtype=object)
 
     return (
         pages.drop("text")
         .withColumn("_host", host)
         .join(rules, "_host", "left")
-        .withColumn("text", article("html", "_paths"))
-        .drop("_host", "_paths")
+        .withColumn("text", article("html", "_fixed"))
+        .drop("_host", "_fixed")
     )

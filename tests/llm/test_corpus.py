@@ -313,3 +313,16 @@ def test_an_element_that_holds_the_article_is_no_surroundings(spark, page):
     # Invented pages.
     table = spark.createDataFrame([("http://h.example/", page.format("<h1>Head</h1><p>Some text"))], "url string, html string")
     assert main_text.extract_main_text(table).first().text == "Head Some text"
+
+
+def test_every_template_of_a_host_keeps_its_article(spark):
+    # Invented pages: a host with marked articles, long plain ones and a short one in a table; then pages without a host.
+    pages = [
+        ("http://h.example/a", "<article><p>marked</article>", "marked"),
+        ("http://h.example/b", f"<div><section><h1>Long</h1><p>{'word ' * 500}</section></div>", f"Long {'word ' * 500}".strip()),
+        ("http://h.example/c", "<table><tr><td>short</table>", "short"),
+        (None, "<article><p>one site</article>", "one site"),
+        ("/relative", "<div>other<br>site</div>", "other site"),
+    ]
+    table = spark.createDataFrame(pages, "url string, html string, expected string")
+    assert [row.text for row in main_text.extract_main_text(table).collect()] == [page[2] for page in pages]
