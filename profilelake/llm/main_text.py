@@ -81,13 +81,16 @@ class Element:
 
 @dataclass(frozen=True)
 class Part:
-    """One part of a wrapper: a group of blocks by path, and what is known of it."""
+    """One part of a wrapper: a group of blocks by path, and what is known of it.
+
+    `pages` has digests of up to `TEMPLATE_PAGES` different articles it stands in; copies count once.
+    """
 
     paths: tuple[str, ...]
     text: str | None
     optional: bool = False
     repeated: bool = False
-    pages: int = 1
+    pages: tuple[str, ...] = ()
 
 
 def element(tag: str, attributes: str) -> Element:
@@ -216,9 +219,15 @@ def fold_repeats(parts: list[Part]) -> list[Part]:
     return folded
 
 
+def digest(*texts: str) -> str:
+    """Short digest of a list of texts."""
+    return hashlib.blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
 def page_parts(found: list[tuple[str, str]]) -> list[Part]:
     """The wrapper of a single page."""
-    return fold_repeats([Part((path,), text) for path, text in found])
+    page = digest(*(text for _, text in found))
+    return fold_repeats([Part((path,), text, pages=(page,)) for path, text in found])
 
 
 def align(left: list[Part], right: list[Part]) -> list[Part]:
@@ -242,7 +251,7 @@ def join_parts(a: Part, b: Part) -> Part:
         a.text if a.text == b.text else None,
         a.optional or b.optional,
         a.repeated or b.repeated,
-        a.pages + b.pages,
+        tuple(sorted({*a.pages, *b.pages})[:TEMPLATE_PAGES]),
     )
 
 
@@ -273,19 +282,14 @@ def article_blocks(found: list[tuple[str, str]]) -> tuple[str | None, list[tuple
         root += f"{best}/"
 
 
-def block_key(root: str, path: str, text: str) -> str:
-    """Short key of a block that a template has on its pages."""
-    return hashlib.blake2b(f"{root}\n{path}".encode(), digest_size=12).hexdigest()
-
-
 def template_keys(root: str, wrapper: list[Part]) -> list[str]:
     """Keys of the blocks of a wrapper that stay the same on several pages."""
     return sorted(
         {
-            block_key(root, path, part.text)
+            digest(root, path, part.text)
             for part in wrapper
             for path in part.paths
-            if part.text is not None and part.pages >= TEMPLATE_PAGES
+            if part.text is not None and len(part.pages) >= TEMPLATE_PAGES
         }
     )
 
@@ -296,7 +300,7 @@ def article_text(page: str | None, fixed: Collection[str]) -> str:
     own = held
     if root is not None and len(fixed):
         fixed = set(fixed)
-        own = [(path, text) for path, text in held if block_key(root, path, text) not in fixed]
+        own = [(path, text) for path, text in held if digest(root, path, text) not in fixed]
     return " ".join(text for _, text in own or held)
 
 
@@ -305,7 +309,7 @@ def _dump(wrapper: list[Part]) -> str:
 
 
 def _load(text: str) -> list[Part]:
-    return [Part(**{**part, "paths": tuple(part["paths"])}) for part in json.loads(text)]
+    return [Part(**{**part, "paths": tuple(part["paths"]), "pages": tuple(part["pages"])}) for part in json.loads(text)]
 
 
 def host_rules(pages: DataFrame) -> DataFrame:

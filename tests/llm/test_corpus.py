@@ -326,3 +326,13 @@ def test_every_template_of_a_host_keeps_its_article(spark):
     ]
     table = spark.createDataFrame(pages, "url string, html string, expected string")
     assert [row.text for row in main_text.extract_main_text(table).collect()] == [page[2] for page in pages]
+
+
+def test_only_the_constant_block_of_a_template_is_dropped(spark):
+    # Invented pages; the last one comes in three copies.
+    page = "<div><h1>Head {0}</h1><p>Text {0}</p><ul><li>Item {0}</ul><p>Prices include tax.</p></div>"
+    copied = "<div><h1>Copied</h1><p>Own text</p><table><tr><td>Cell</table></div>"
+    pages = [("http://h.example/", page.format(i)) for i in range(4)] + [("http://h.example/", copied)] * 3
+    table = spark.createDataFrame(pages, "url string, html string").repartition(2)
+    found = sorted(row.text for row in main_text.extract_main_text(table).collect())
+    assert found == ["Copied Own text Cell"] * 3 + [f"Head {i} Text {i} Item {i}" for i in range(4)]
