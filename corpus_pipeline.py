@@ -21,9 +21,13 @@ from profilelake.sources.tables import load, read_table, write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the corpus's languages; those whose language cannot be told go.
 
-    Only a text without any letter has no language. `lang` becomes the predicted language.
+    Only a text without any letter has no language. `lang` becomes the predicted language; it stays
+    null if no document has one to learn from.
     """
-    judged = predict_language(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = predict_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return judged.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

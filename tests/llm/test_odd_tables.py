@@ -87,3 +87,11 @@ def test_one_text_of_each_class_is_kept_whatever_its_number(spark, docs):
     # The null and the empty text are alike, as are the two equal rows; all else is kept.
     assert len(kept) == len(TEXTS) - 2
     assert {row.text or "" for row in kept} == {row[1] or "" for row in TEXTS}
+
+
+def test_documents_without_any_language_are_kept(spark, docs):
+    # Invented texts.
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert sorted(row.text for row in kept.collect()) == sorted(row[1] for row in TEXTS if row[1])
