@@ -48,8 +48,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
-    return pack_documents(docs)
+    """The text of each piece of each document, and where it stands in the training sequences."""
+    return pack_documents(docs, with_text=True)
 
 
 STAGES = [

@@ -69,14 +69,36 @@ def bits(values: Iterable) -> list[int]:
     ]
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def piece_texts(docs: DataFrame, capacity: int) -> DataFrame:
+    """Texts of all pieces, once for each document and text: doc_id as text, cluster, piece, text."""
+    # Possessive, so that long pieces are matched without recursion.
+    piece = rf"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){{1,{capacity}}}+"
+    texts = docs.select(
+        F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("cluster"), "text"
+    ).dropDuplicates(["doc_id", "cluster"])
+    pieces = texts.select(
+        "doc_id",
+        "cluster",
+        F.posexplode_outer(F.regexp_extract_all("text", F.lit(piece), F.lit(0))).alias("piece", "text"),
+    )
+    # A text without words has one piece without any.
+    return pieces.select(
+        "doc_id",
+        "cluster",
+        F.coalesce("piece", F.lit(0)).alias("piece"),
+        F.coalesce(F.btrim("text", F.lit(" \t\n\v\f\r")), F.lit("")).alias("text"),
+    )
+
+
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, with_text: bool = False) -> DataFrame:
     """Pack `docs(doc_id, text, source)` into sequences of at most `capacity` words.
 
     Returns doc_id, piece, first_word, n_words, sequence_id, offset: words [first_word,
     first_word + n_words) of the text stand at `offset` of the sequence. A text longer than a
     sequence is cut into full pieces and a rest, and every word is placed once. A text without
     words takes a place of length 0. Documents without a source conflict with no source. Rows
-    that repeat a document are copies of one text, and so go to different sequences.
+    that repeat a document are copies of one text, and so go to different sequences. `with_text`
+    adds the words of each piece, with the white space between them, in `text`.
 
     Pieces are dealt at random into shards of about `SHARD_PIECES`, each packed longest first.
     """
@@ -106,7 +128,7 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         F.least(n_words - first, F.lit(capacity)).alias("n_words"),
     )
     shards = max(1, math.ceil(pieces.count() / SHARD_PIECES))
-    placed_columns = ["doc_id", "piece", "first_word", "n_words", "sequence_id", "offset"]
+    placed_columns = ["doc_id", "cluster", "piece", "first_word", "n_words", "sequence_id", "offset"]
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["n_words", "doc_id", "piece"], ascending=[False, True, True])
@@ -124,6 +146,10 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard")
     placed = pieces.groupBy(shard).applyInPandas(
         pack,
-        "doc_id string, piece int, first_word long, n_words long, sequence_id long, offset long",
+        "doc_id string, cluster long, piece int, first_word long, n_words long, sequence_id long, offset long",
     )
-    return placed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    if with_text:
+        names = {name: f"of_{name}" for name in ("doc_id", "cluster", "piece")}
+        same = [F.col(name).eqNullSafe(F.col(of)) for name, of in names.items()]
+        placed = placed.join(piece_texts(docs, capacity).withColumnsRenamed(names), same).drop(*names.values())
+    return placed.drop("cluster").withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

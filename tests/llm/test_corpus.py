@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from profilelake.llm import fingerprints, licenses, main_text, mixing, near_duplicates, web_archives
 from profilelake.llm.language import UNDETERMINED, fit_language_model, predict_language
 from profilelake.llm.packing import pack_documents
@@ -336,3 +337,12 @@ def test_only_the_constant_block_of_a_template_is_dropped(spark):
     table = spark.createDataFrame(pages, "url string, html string").repartition(2)
     found = sorted(row.text for row in main_text.extract_main_text(table).collect())
     assert found == ["Copied Own text Cell"] * 3 + [f"Head {i} Text {i} Item {i}" for i in range(4)]
+
+
+def test_packed_pieces_carry_their_words(spark, docs):
+    rows = corpus_pipeline.pack_sequences(spark, docs.unionAll(docs.where("doc_id < 5")), "").collect()
+    texts = {row[0]: ascii_words(row[1]) for row in made_up_docs()}
+    assert len({row.doc_id for row in rows}) == len(texts)
+    assert sum(row.doc_id == 1 for row in rows) == 2
+    for row in rows:
+        assert ascii_words(row.text) == texts[row.doc_id][row.first_word : row.first_word + row.n_words]
