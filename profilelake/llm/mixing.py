@@ -105,13 +105,14 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
 def dealt(docs: DataFrame, n_docs: int) -> DataFrame:
     """`docs(doc_id, text, source)` with the `size` and, within its source, the `block` of each row.
 
-    `n_docs`, the number of all documents, tells how many blocks there are.
+    `n_docs`, the number of all documents, tells how many blocks there are. Ids may be null or stand
+    for several texts, so the text counts too.
     """
     blocks = max(BLOCKS_PER_SOURCE, math.ceil(n_docs / BLOCK_DOCS))
     return docs.withColumns(
         {
             "size": word_count(F.col("text")),
-            "block": F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"),
+            "block": F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"),
         }
     )
 

@@ -346,3 +346,11 @@ def test_packed_pieces_carry_their_words(spark, docs):
     assert sum(row.doc_id == 1 for row in rows) == 2
     for row in rows:
         assert ascii_words(row.text) == texts[row.doc_id][row.first_word : row.first_word + row.n_words]
+
+
+def test_a_source_without_ids_gives_its_share(spark):
+    # Invented texts; the last source weighs least, so that its target is below its size.
+    rows = [(None if name == "c" else i, f"{name} text {i}", name) for name in "abc" for i in range(200)]
+    report = mixing.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken, target = report.where("doc_id IS NULL").agg(F.sum("taken"), F.max("target")).first()
+    assert 0.9 * target < taken <= target < 600
