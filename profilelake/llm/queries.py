@@ -11,6 +11,7 @@ from profilelake.llm.main_text import extract_main_text
 from profilelake.llm.mixing import mix_report
 from profilelake.llm.near_duplicates import near_duplicates
 from profilelake.llm.packing import pack_documents
+from profilelake.llm.quality_rules import judge_documents
 from profilelake.llm.repeats import remove_repeats
 from profilelake.llm.top_k import scaled_weights, top_k
 from profilelake.sources.tables import load
@@ -70,3 +71,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     return mix_report(load(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether the rules learned from the quality labels keep it."""
+    labels = load(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return judge_documents(load(spark, folder, "documents"), labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
