@@ -210,6 +210,7 @@ def dataset_manifest(rows: DataFrame, group: str, order: str) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit("="), F.col(group)), F.lit("")).alias("tree")
     added = ("subroot", "root", "witness")
     kept = F.struct(*(c for c in rows.columns if c not in added)).alias("kept")
-    packed = rows.select(tree, F.col(order).alias("by"), "leaf", kept)
+    # Stored first, as sorting by range reads its input twice, and hashing whole rows costs most.
+    packed = _stored(rows.select(tree, F.col(order).alias("by"), "leaf", kept), "manifest-leaves")
     proofs = _with_witness(placed(packed, ["by", "leaf"]), _across_trees)
     return proofs.select("kept.*", *added)
