@@ -1,8 +1,11 @@
 """Read ZIP drops, plain or password-protected, where they land.
 
-A landing folder is listed with Spark's `binaryFile` reader, one row per file. Each task opens
-the archives of its own rows with Python's `zipfile` and yields member lines in bounded batches,
-so nothing is staged on a local disk and no archive passes through the driver. Files are
+A landing folder is read in one of two ways. `read_landing_folder` never loads a file: it seeks to
+the directory of each archive, deals the members over the tasks by size and reads each from its place,
+so one large archive is shared out and may be of any size. `read_archives` takes a listing that
+holds the bytes, as Spark's `binaryFile` reader yields it, one archive a task; it works with every
+store that Spark reads. Both open archives with Python's `zipfile` and yield lines in bounded
+batches; nothing is staged on a local disk and no archive passes through the driver. Files are
 recognised as archives by content, not by name; anything else is skipped.
 
 The task functions are built as closures that import only the standard library and pandas, so
@@ -13,16 +16,27 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from profilelake.operators.ranking import rank_rows
 from profilelake.schema import ARCHIVE_LINE_SCHEMA
+from profilelake.session import fresh_path
+from profilelake.sources.tables import read_table, write_table
 
 ARCHIVE_INVENTORY_DDL = "path string, is_zip boolean, encrypted boolean, members bigint, lines bigint"
 
-# Lines per pandas batch handed back to Spark.
+# A pandas batch handed back to Spark ends at so many lines, or characters if the lines are long.
 BATCH_LINES = 20_000
+BATCH_CHARS = 32_000_000
+
+MEMBER_DDL = "path string, member string, number int, packed_bytes bigint, bytes bigint, encrypted boolean"
+
+# Packed bytes that a task reads at least, once there are more tasks than cores. A member is never split.
+TASK_BYTES = 128 << 20
 
 
 def archive_password(passphrase: str | None) -> bytes | None:
@@ -38,7 +52,8 @@ def list_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _member_reader(password: bytes | None) -> Callable:
-    """A function (path, bytes) -> iterator of (member, encrypted, lines) for one file.
+    """A function (path, file) -> iterator of (member, encrypted, lines) for one open file, or for one
+    member of it if its number is given.
 
     `lines` streams the member's text, split at newlines, so memory stays bounded however large
     a member is; it must be consumed before the next member is taken. Nothing is yielded for a
@@ -46,8 +61,7 @@ def _member_reader(password: bytes | None) -> Callable:
     password fails the task, naming the archive but never the password.
     """
 
-    def members(path: str, content: bytes) -> Iterator[tuple[str, bool, Iterator[str]]]:
-        import io
+    def members(path: str, file: BinaryIO, number: int | None = None) -> Iterator[tuple[str, bool, Iterator[str]]]:
         import zipfile
         import zlib
 
@@ -70,15 +84,14 @@ def _member_reader(password: bytes | None) -> Callable:
                 except failures as error:
                     raise problem(info.filename, encrypted, error) from None
 
-        buffer = io.BytesIO(content)
-        if not zipfile.is_zipfile(buffer):
+        if not zipfile.is_zipfile(file):
             return
         try:
-            archive = zipfile.ZipFile(buffer)
+            archive = zipfile.ZipFile(file)
         except (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, EOFError):
             return
         with archive:
-            for info in archive.infolist():
+            for info in archive.infolist() if number is None else [archive.infolist()[number]]:
                 if info.is_dir():
                     continue
                 encrypted = bool(info.flag_bits & 0x1)
@@ -91,38 +104,59 @@ def _member_reader(password: bytes | None) -> Callable:
     return members
 
 
-def _lines_task(password: bytes | None, batch_lines: int, only_encrypted: bool = False) -> Callable:
-    members = _member_reader(password)
+def _line_batches(max_lines: int, max_chars: int) -> Callable:
+    """A function that gives the lines of (archive, member, lines) as rows, in bounded batches."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batches(members: Iterator[tuple[str, str, Iterator[str]]]) -> Iterator[pd.DataFrame]:
         import pandas as pd
 
         columns: dict[str, list] = {"archive": [], "member": [], "line_no": [], "line": []}
+        held = 0
+        for archive, member, lines in members:
+            for line_no, line in enumerate(lines, 1):
+                for values, value in zip(columns.values(), (archive, member, line_no, line)):
+                    values.append(value)
+                held += len(line)
+                if len(columns["line"]) >= max_lines or held >= max_chars:
+                    yield pd.DataFrame(columns)
+                    columns, held = {name: [] for name in columns}, 0
+        if columns["line"]:
+            yield pd.DataFrame(columns)
 
-        def flush() -> pd.DataFrame:
-            frame = pd.DataFrame(columns)
-            for values in columns.values():
-                values.clear()
-            return frame
+    return batches
 
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                for member, encrypted, lines in members(path, bytes(content)):
-                    if only_encrypted and not encrypted:
-                        continue
-                    for line_no, line in enumerate(lines, 1):
-                        columns["archive"].append(path)
-                        columns["member"].append(member)
-                        columns["line_no"].append(line_no)
-                        columns["line"].append(line)
-                        if len(columns["line"]) >= batch_lines:
-                            yield flush()
-        if columns["line"]:
-            yield flush()
+
+def _lines_task(password: bytes | None, only_encrypted: bool = False) -> Callable:
+    members, in_batches = _member_reader(password), _line_batches(BATCH_LINES, BATCH_CHARS)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import io
+
+        yield from in_batches(
+            (path, member, lines)
+            for batch in batches
+            for path, content in zip(batch["path"], batch["content"])
+            for member, encrypted, lines in members(path, io.BytesIO(content))
+            if encrypted or not only_encrypted
+        )
 
     return read
 
 
+def _opener() -> Callable[[str], BinaryIO]:
+    """A function that opens a stored file for seeking: nothing is read but what is asked for."""
+
+    def open_stored(path: str) -> BinaryIO:
+        from pyarrow import fs
+
+        if path.startswith("file:"):
+            return fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
+        system, place = fs.FileSystem.from_uri(path)
+        return system.open_input_file(place)
+
+    return open_stored
+
+
 def _inventory_task(password: bytes | None) -> Callable:
     members = _member_reader(password)
 
@@ -147,7 +181,7 @@ def _inventory_task(password: bytes | None) -> Callable:
                     rows.append((path, False, None, None, None))
                     continue
                 encrypted, count, total = False, 0, 0
-                for _, member_encrypted, lines in members(path, data):
+                for _, member_encrypted, lines in members(path, buffer):
                     encrypted = encrypted or member_encrypted
                     count += 1
                     total += sum(1 for _ in lines)
@@ -165,7 +199,7 @@ def read_archives(drops: DataFrame, passphrase: str | None = None) -> DataFrame:
     file's path), member, line_no (1-based within the member) and line, its text without the
     newline. Members with the same name in different archives are all read.
     """
-    task = _lines_task(archive_password(passphrase), BATCH_LINES)
+    task = _lines_task(archive_password(passphrase))
     return drops.select("path", "content").mapInPandas(task, ARCHIVE_LINE_SCHEMA)
 
 
@@ -178,5 +212,80 @@ def archive_inventory(drops: DataFrame, passphrase: str | None = None) -> DataFr
 
 def encrypted_lines(drops: DataFrame, passphrase: str | None) -> DataFrame:
     """The lines of encrypted members only, as `read_archives` yields them."""
-    task = _lines_task(archive_password(passphrase), BATCH_LINES, only_encrypted=True)
+    task = _lines_task(archive_password(passphrase), only_encrypted=True)
     return drops.select("path", "content").mapInPandas(task, ARCHIVE_LINE_SCHEMA)
+
+
+def archive_members(files: DataFrame) -> DataFrame:
+    """One row per member of every complete ZIP archive among stored `files(path)`: path, member,
+    number (its place in the archive), packed_bytes, bytes and encrypted.
+
+    Only the end of each file is read, where archives keep their directory. Paths are those of
+    a shared folder or of a store that pyarrow opens (S3, GCS, HDFS with libhdfs).
+    """
+    open_stored, names = _opener(), [column.split()[0] for column in MEMBER_DDL.split(", ")]
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import zipfile
+
+        import pandas as pd
+
+        for batch in batches:
+            rows = []
+            for path in batch["path"]:
+                with open_stored(path) as file:
+                    # An archive ends with a record of 22 bytes at least; is_zipfile seeks back so far.
+                    if file.size() < 22 or not zipfile.is_zipfile(file):
+                        continue
+                    try:
+                        members = zipfile.ZipFile(file).infolist()
+                    except (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, EOFError):
+                        continue
+                rows += [
+                    (path, info.filename, number, info.compress_size, info.file_size, bool(info.flag_bits & 1))
+                    for number, info in enumerate(members)
+                    if not info.is_dir()
+                ]
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
+
+    return files.select("path").mapInPandas(read, MEMBER_DDL)
+
+
+def dealt_by_size(members: DataFrame) -> DataFrame:
+    """`archive_members` dealt over tasks: each member to one of its own, or the largest to different
+    ones where TASK_BYTES allow fewer tasks than there are members."""
+    spark = members.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # Stored first, as ranking reads its input twice, and each read opens every archive.
+    path = fresh_path(spark, "archive-members")
+    write_table(members, path)
+    ranked = rank_rows(read_table(spark, path), [F.col("packed_bytes").desc(), F.col("path"), F.col("number")])
+    n, packed = ranked.agg(F.count("*"), F.coalesce(F.sum("packed_bytes"), F.lit(0))).first()
+    tasks = max(1, min(n, max(cores, -(-packed // TASK_BYTES))))
+    return ranked.repartitionById(tasks, ((F.col("rank") - 1) % tasks).cast("int")).drop("rank")
+
+
+def read_members(members: DataFrame, passphrase: str | None = None) -> DataFrame:
+    """The lines of `archive_members`, as `read_archives` yields them, each member read from its place."""
+    open_members, open_stored = _member_reader(archive_password(passphrase)), _opener()
+    in_batches = _line_batches(BATCH_LINES, BATCH_CHARS)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def opened() -> Iterator[tuple[str, str, Iterator[str]]]:
+            for batch in batches:
+                for path, number in zip(batch["path"], batch["number"]):
+                    with open_stored(path) as file:
+                        for member, _, lines in open_members(path, file, number):
+                            yield path, member, lines
+
+        yield from in_batches(opened())
+
+    return members.select("path", "number").mapInPandas(read, ARCHIVE_LINE_SCHEMA)
+
+
+def read_landing_folder(spark: SparkSession, folder: str, passphrase: str | None = None) -> DataFrame:
+    """Every line of every archive anywhere under a landing folder, as `read_archives` yields them."""
+    # The listing has a column of contents too; as it is not asked for, no file is loaded.
+    files = list_drops(spark, folder).select("path")
+    return read_members(dealt_by_size(archive_members(files)), passphrase)

@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 from helpers import multiset
+from pyspark.sql import functions as F
 from zip_writer import zip_bytes
 
 from profilelake.schema import DROP_SCHEMA
@@ -94,3 +95,52 @@ def test_landing_folder_is_read_by_content(spark, tmp_path):
     (folder / "manifest.txt").write_bytes(b"not an archive\n")
     lines = archives.read_archives(archives.list_drops(spark, str(tmp_path / "landing"))).collect()
     assert [(r.member, r.line) for r in lines] == [("customers.json", '{"customer_id": "O1"}')]
+
+
+@pytest.fixture
+def landing(tmp_path):
+    """A landing folder with files made for the test; a name with a space is read too."""
+    files = {
+        "day 1/profiles.zip": zip_bytes([(f"customers_{i}.json", b"{}\n" * (i + 1)) for i in range(3)]),
+        "day 2/secret.zip": zip_bytes(SECRET, archives.archive_password(PASSPHRASE)),
+        "day 2/manifest.txt": b"profiles.zip 3 members",
+        "day 2/cut.zip": zip_bytes(PLAIN)[:60],
+        "day 2/empty.zip": b"",
+    }
+    for name, content in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(content)
+    return tmp_path
+
+
+def test_members_of_a_folder_are_read_from_their_places(spark, landing):
+    whole = archives.read_archives(archives.list_drops(spark, str(landing)), PASSPHRASE)
+    by_member = archives.read_landing_folder(spark, str(landing), PASSPHRASE)
+    assert multiset(by_member.collect()) == multiset(whole.collect())
+    assert by_member.count() == 8
+    with pytest.raises(Exception, match="secret.zip: member customers.json is encrypted"):
+        archives.read_landing_folder(spark, str(landing)).collect()
+
+
+def test_every_member_of_an_archive_has_a_task_of_its_own(spark, landing):
+    lines = archives.read_landing_folder(spark, str(landing / "day 1"))
+    tasks = lines.select("member", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({row.task for row in tasks}) == len({row.member for row in tasks}) == 3
+
+
+def test_a_folder_without_archives_has_no_lines(spark, landing):
+    (landing / "day 3").mkdir()
+    (landing / "day 3" / "notes.txt").write_text("no archive")
+    assert archives.read_landing_folder(spark, str(landing / "day 3")).collect() == []
+
+
+def test_archives_of_over_two_gigabytes(spark, tmp_path):
+    # An archive may stand behind other data; here that is a hole, which takes no disk.
+    with open(tmp_path / "large.zip", "wb") as file:
+        file.seek((2 << 30) + 1000)
+        file.write(zip_bytes(PLAIN))
+    found = archives.read_landing_folder(spark, str(tmp_path)).collect()
+    assert sorted((row.member, row.line_no) for row in found) == [
+        ("customers.json", 1), ("customers.json", 2), ("customers_1.json", 1), ("customers_1.json", 2), ("customers_1.json", 3)
+    ]
