@@ -44,7 +44,7 @@ FEATURES = {
 }
 STATISTICS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines", "n_distinct_words"
-)
+)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
