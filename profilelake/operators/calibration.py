@@ -110,3 +110,41 @@ def repair_unit(df: DataFrame, target: str, factor: float | None, scale: int = -
     if factor is None or factor == 0:
         return df.withColumn(target, value)
     return df.withColumn(target, F.round(value / F.lit(float(factor)), scale))
+
+
+DAYS, HOURS = "days", "hours"
+
+
+def recorded_unit(first: str, last: str, orders: str, factor: float) -> Column:
+    """The unit `last` is recorded in: 'days' or 'hours', null if it is null.
+
+    With a single order both ages are the same day, so `last` is in days if it is nearer to `first`
+    as recorded than divided by `factor`. Nothing tells for other rows; they count as the usual hours.
+    """
+    value, days = F.col(last).cast("double"), F.col(first).cast("double")
+    nearer = F.abs(value - days) < F.abs(value / F.lit(factor) - days)
+    return F.when(value.isNotNull(), F.when((F.col(orders) == 1) & nearer, DAYS).otherwise(HOURS))
+
+
+def repair_by_row(df: DataFrame, first: str, last: str, orders: str, scale: int = -1) -> DataFrame:
+    """Bring `last` to days row by row, rounded to `scale` places, and add the `unit` it was recorded in.
+
+    A line fitted over all single-order rows of `df`, a stored table, tells which of them are in days; the
+    factor that repairs the others is fitted again without these. If either fit has no usable factor,
+    `last` stays as recorded, as double, and `unit` is null.
+    """
+    cohort = single_order_cohort(df, orders)
+
+    def factor(rows: DataFrame) -> float | None:
+        return fit_line(rows, first, last).select(unit_factor(F.col("slope"))).first()[0]
+
+    rough = factor(cohort)
+    if rough:
+        unit = recorded_unit(first, last, orders, rough)
+        exact = factor(cohort.where(unit == HOURS))
+        if exact:
+            labelled = df.withColumn("unit", unit)
+            value = F.col(last).cast("double")
+            in_days = F.when(F.col("unit") == DAYS, value).otherwise(value / F.lit(exact))
+            return labelled.withColumn(last, F.round(in_days, scale))
+    return df.withColumns({last: F.col(last).cast("double"), "unit": F.lit(None).cast("string")})

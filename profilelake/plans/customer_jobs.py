@@ -8,6 +8,7 @@ folder, and returns it.
 
 from __future__ import annotations
 
+import string
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -140,6 +141,23 @@ def mailing_list(spark: SparkSession, folder: str, output: str | None = None) ->
     return mailed
 
 
+def unified_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer once, however their id is spelt: customer_id, spellings and profiles.
+
+    Ids are the same but for spaces around them and the case of a to z. `spellings` lists the stored
+    forms in byte order, and `profiles` counts the raw profiles under any of them. Profiles are counted per
+    spelling first, so that a frequent id reaches its task as one row per spelling.
+    """
+    plain = F.translate(F.trim("customer_id"), string.ascii_lowercase, string.ascii_uppercase)
+    counted = profile_jobs.records(spark, folder).groupBy("customer_id").agg(F.count("*").alias("profiles"))
+    spelt = counted.select(plain.alias("customer_id"), F.col("customer_id").alias("spelling"), "profiles")
+    return (
+        spelt.where(is_customer())
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list("spelling")).alias("spellings"), F.sum("profiles").alias("profiles"))
+    )
+
+
 def _total(*columns: str) -> Column:
     """Sum of counts, null if one is null; as decimals, which such a sum cannot overflow."""
     total = F.col(columns[0]).cast("decimal(20,0)")

@@ -148,6 +148,25 @@ REPAIRED_TO_TENS_SQL = f"WITH {_DISTINCT}, {_PAIRS}, {_FACTOR}, {_repaired(-1)}
 
 REPAIRED_TO_DAYS_SQL = f"WITH {_DISTINCT}, {_PAIRS}, {_FACTOR}, {_repaired(0)} SELECT * FROM silver"
 
+REPAIRED_BY_ROW_SQL = f"""
+WITH {_DISTINCT}, {_PAIRS}, {_FACTOR},
+labelled AS (
+  SELECT distinct_rows.*, days_since_first_order::DOUBLE AS x, days_since_last_order::DOUBLE AS y,
+    CASE WHEN days_since_last_order IS NULL THEN NULL
+      WHEN orders = 1 AND abs(y - x) < abs(y / s - x) THEN 'days' ELSE 'hours' END AS found
+  FROM distinct_rows, factor
+),
+exact AS (
+  SELECT CASE WHEN var_pop(x) > 0 THEN {_round("regr_slope(y, x)", 9)} END AS e
+  FROM labelled WHERE orders = 1 AND found = 'hours' AND x IS NOT NULL AND y IS NOT NULL
+),
+usable AS (SELECT s, e, coalesce(s <> 0 AND e <> 0, false) AS ok FROM factor, exact)
+SELECT {", ".join(c if c != "days_since_last_order" else f"""CASE WHEN NOT ok THEN y
+  WHEN found = 'days' THEN {_round("y", -1)} ELSE {_round("y / e", -1)} END AS days_since_last_order""" for c in BRONZE_COLUMNS)},
+  CASE WHEN ok THEN found END AS unit
+FROM labelled, usable
+"""
+
 VIOLATIONS_AFTER_REPAIR_SQL = (
     f"WITH {_DISTINCT}, {_PAIRS}, {_FACTOR}, {_repaired(-1)} SELECT count(*) FILTER "
     "(WHERE days_since_last_order > days_since_first_order) AS violations FROM silver"
@@ -367,3 +386,14 @@ SELECT a.category AS category_a, b.category AS category_b, a.n AS buyers_a, b.n
 FROM sizes a JOIN sizes b ON a.category < b.category
 LEFT JOIN shared ON shared.category_a = a.category AND shared.category_b = b.category
 """
+
+UNIFIED_IDS_SQL = """
+SELECT plain AS customer_id, list_sort(list(DISTINCT customer_id)) AS spellings, count(*) AS profiles
+FROM (
+  SELECT customer_id,
+    translate(trim(customer_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS plain
+  FROM profile_records
+)
+WHERE plain <> 'C000000000000'
+GROUP BY plain
+"""

@@ -16,7 +16,7 @@ from profilelake.functions import exact_mean, exact_sum, money_text, ratio, roun
 from profilelake.operators import calibration, columns, quality, ranking, sketches
 from profilelake.plans import reports
 from profilelake.schema import BRONZE_COLUMNS
-from profilelake.session import fresh_path
+from profilelake.session import discard, fresh_path
 from profilelake.sources.tables import load, read_table, run_sql, write_csv, write_table, write_text
 
 RECORDS = "profile_records"
@@ -248,6 +248,22 @@ def repaired_to_days(spark: SparkSession, folder: str) -> DataFrame:
     return silver(spark, folder, scale=0)
 
 
+def repaired_by_row(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Distinct bronze rows with the last-order age in days, repaired by each row's own unit.
+
+    Values that were recorded in days are neither divided nor part of the fitted factor. The table at
+    `output`, or a fresh one under the checkpoint folder, is replaced.
+    """
+    # Both fits and the repair read the distinct rows, so these are written once.
+    path = fresh_path(spark, "distinct-bronze")
+    write_table(deduplicated(spark, folder), path)
+    repaired = calibration.repair_by_row(read_table(spark, path), X, Y, "orders")
+    target = output or fresh_path(spark, "repaired-by-row")
+    write_table(repaired, target)
+    discard(spark, path)
+    return read_table(spark, target)
+
+
 # Reports
 
 

@@ -29,6 +29,7 @@ def _lists_as_tuples(rows):
         (jobs.mailing_list, sql.MAILING_LIST_SQL),
         (jobs.quarantined_profiles, sql.QUARANTINED_PROFILES_SQL),
         (jobs.category_affinity, sql.CATEGORY_AFFINITY_SQL),
+        (jobs.unified_ids, sql.UNIFIED_IDS_SQL),
     ],
 )
 def test_matches_duckdb(spark, data_root, tables, job, statement):

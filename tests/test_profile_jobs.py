@@ -41,6 +41,7 @@ CASES = [
     (jobs.unit_model_fit, sql.UNIT_FIT_SQL),
     (jobs.repaired_to_tens, sql.REPAIRED_TO_TENS_SQL),
     (jobs.repaired_to_days, sql.REPAIRED_TO_DAYS_SQL),
+    (jobs.repaired_by_row, sql.REPAIRED_BY_ROW_SQL),
     (jobs.card_revenue_report, sql.CARD_REVENUE_REPORT_SQL),
     (jobs.card_revenue_sql, sql.CARD_REVENUE_TOTAL_SQL),
     (jobs.card_share_report, sql.CARD_SHARE_REPORT_SQL),
