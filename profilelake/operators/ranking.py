@@ -21,16 +21,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profilelake.operators.sketches import MERGE_TASKS
 from profilelake.session import fresh_path
 
 # monotonically_increasing_id() holds the partition index above bit 33, the row index below.
 _ROW_INDEX_MASK = (1 << 33) - 1
 
 # Candidate rows kept beyond k when a top fraction is prefiltered on an approximate cut,
-# as a share of the scored rows. It dwarfs percentile_approx's rank error of 1/accuracy, and a
-# coarse sketch keeps the merge of one sketch per scan task small.
+# as a share of the scored rows. It dwarfs the sketch's rank error of about 0.2%.
 _PREFILTER_MARGIN = 0.01
-PREFILTER_ACCURACY = 1_000
+PREFILTER_SKETCH = 2_048
 
 # Rows per range partition when the number of rows to rank is known, so partitions stay a few
 # hundred megabytes however large the table; never fewer than the session's shuffle partitions.
@@ -90,27 +90,42 @@ def _ranked_with_total(
     return ranked, total
 
 
+def in_rank_order(ranked: DataFrame, rank: str = "rank") -> DataFrame:
+    """Ranked rows in order across partitions, for writing them to files that keep the order.
+
+    A row's rank tells its partition, so no range is sampled and all partitions are of one size.
+    """
+    last = ranked.agg(F.max(rank)).first()[0] or 0
+    partition = F.floor((F.col(rank) - 1) / F.lit(ROWS_PER_RANGE_PARTITION)).cast("int")
+    return ranked.repartitionById(max(1, -(-last // ROWS_PER_RANGE_PARTITION)), partition).sortWithinPartitions(rank)
+
+
 def fraction_size(n: int, fraction: float | Fraction) -> int:
     """floor(n x fraction) in exact integer arithmetic (0.1 is one tenth, not a binary fraction)."""
     exact = fraction if isinstance(fraction, Fraction) else Fraction(str(fraction))
     return (n * exact.numerator) // exact.denominator
 
 
-# Quantiles of the score computed in the same pass as the counts, so a prefilter cut never
-# needs a pass of its own: 0.000, 0.001, ..., 1.000.
+# Quantiles of the score from which the prefilter takes its cut: 0.000, 0.001, ..., 1.000.
 QUANTILE_GRID = [i / 1000 for i in range(1001)]
 
 
-def score_profile(df: DataFrame, score: str) -> list[Column]:
-    """Aggregate expressions for a top-k: rows, scored (non-null scores) and the score's
-    approximate quantiles on QUANTILE_GRID (null when nothing is scored)."""
-    return [
-        F.count(F.lit(1)).alias("rows"),
-        F.count(score).alias("scored"),
-        F.percentile_approx(score, F.array(*[F.lit(p) for p in QUANTILE_GRID]), PREFILTER_ACCURACY).alias(
-            "quantiles"
-        ),
-    ]
+def score_profile(df: DataFrame, score: str) -> dict:
+    """What sizing a top-k takes, in one pass: rows, scored (non-null scores) and the score's
+    approximate quantiles on QUANTILE_GRID (null when nothing is scored).
+
+    The tasks' sketches are merged in two steps, so that the last task gets MERGE_TASKS of them at most.
+    """
+    tasks = df.select(F.col(score).cast("double").alias("score"), (F.spark_partition_id() % MERGE_TASKS).alias("task"))
+    counts = [F.count(F.lit(1)).alias("rows"), F.count("score").alias("scored")]
+    partial = tasks.groupBy("task").agg(*counts, F.kll_sketch_agg_double("score", PREFILTER_SKETCH).alias("sketch"))
+    merged = partial.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("scored"), F.lit(0)).alias("scored"),
+        F.kll_merge_agg_double("sketch", PREFILTER_SKETCH).alias("sketch"),
+    )
+    grid = F.kll_sketch_get_quantile_double("sketch", F.array(*[F.lit(p) for p in QUANTILE_GRID]))
+    return merged.select("rows", "scored", F.when(F.col("scored") > 0, grid).alias("quantiles")).first().asDict()
 
 
 def _cut(k: int, scored: int, quantiles: list | None) -> float | None:
@@ -140,7 +155,7 @@ def top_rows(
     a cut that keeps every row of the first k plus a margin; only those candidates are ranked.
     Their ranks are exact, because every row ranked above a candidate is itself a candidate. If
     the cut ever keeps fewer than k rows, all rows are ranked instead. Pass `scored_rows` and
-    `quantiles` from a `score_profile` aggregation to save the pass that computes them.
+    `quantiles` from `score_profile` to save the pass that computes them.
     """
     order = [F.col(score).desc_nulls_last(), F.col(tie_break).asc_nulls_last()]
     if k <= 0:
@@ -148,7 +163,7 @@ def top_rows(
     candidates, expected = df, None
     if prefilter:
         if scored_rows is None or quantiles is None:
-            profile = df.agg(*score_profile(df, score)).first()
+            profile = score_profile(df, score)
             scored_rows, quantiles = profile["scored"], profile["quantiles"]
         cut = _cut(k, scored_rows, quantiles)
         expected = max(k, scored_rows or 0)
@@ -173,7 +188,7 @@ def top_fraction(
 
     One aggregation sizes the cut; the ranking then reads only the candidates.
     """
-    profile = df.agg(*score_profile(df, score)).first()
+    profile = score_profile(df, score)
     k = fraction_size(profile["rows"], fraction)
     return top_rows(df, score, tie_break, k, rank, scored_rows=profile["scored"], quantiles=profile["quantiles"])
 

@@ -336,7 +336,7 @@ def campaign_audience_report(spark: SparkSession, folder: str, output: str | Non
     """Q4: the campaign audience, without ranks; published as headed CSV in rank order."""
     ranked = campaign_audience(spark, folder)
     columns = ["customer_id", "avg_cost_spent_by_customer"]
-    write_csv(ranked.orderBy("rank").select(columns), output or fresh_path(spark, "campaign-audience"))
+    write_csv(ranking.in_rank_order(ranked).select(columns), output or fresh_path(spark, "campaign-audience"))
     return ranked.select(columns)
 
 

@@ -1,8 +1,7 @@
 """The four gold business reports over silver profile rows.
 
 Each report is a function of a silver DataFrame; `report_scalars` answers the three one-number
-reports, and sizes the campaign, in a single aggregation pass so publishing them scans silver
-once.
+reports in a single aggregation pass.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilelake.functions import any_positive, exact_mean, exact_sum, message, money_text, ratio
-from profilelake.operators.ranking import PREFILTER_ACCURACY, QUANTILE_GRID, fraction_size, score_profile, top_rows
-
+from profilelake.operators.ranking import fraction_size, score_profile, top_rows
 
 
 def card_payer() -> Column:
@@ -118,26 +116,16 @@ def audience_size(silver: DataFrame, fraction: Fraction = CAMPAIGN_FRACTION) ->
     )
 
 
-def campaign_audience(
-    silver: DataFrame,
-    fraction: Fraction = CAMPAIGN_FRACTION,
-    profile: dict | None = None,
-) -> DataFrame:
+def campaign_audience(silver: DataFrame, fraction: Fraction = CAMPAIGN_FRACTION) -> DataFrame:
     """Q4. The best floor(n x fraction) male-item buyers by score, ties broken by customer_id:
-    rank, customer_id, avg_cost_spent_by_customer.
-
-    `profile` holds `eligible`, `scored` and `quantiles` of the scores when a scan already
-    computed them (see `report_scalars`).
-    """
-    return top_campaign(campaign_scores(silver), fraction, profile)
+    rank, customer_id, avg_cost_spent_by_customer."""
+    return top_campaign(campaign_scores(silver), fraction)
 
 
-def top_campaign(scores: DataFrame, fraction: Fraction = CAMPAIGN_FRACTION, profile: dict | None = None) -> DataFrame:
+def top_campaign(scores: DataFrame, fraction: Fraction = CAMPAIGN_FRACTION) -> DataFrame:
     """The campaign cut of `campaign_scores` rows; see `campaign_audience`."""
-    if profile is None:
-        row = scores.agg(*score_profile(scores, "avg_cost_spent_by_customer")).first()
-        profile = {"eligible": row["rows"], "scored": row["scored"], "quantiles": row["quantiles"]}
-    k = fraction_size(profile["eligible"], fraction)
+    profile = score_profile(scores, "avg_cost_spent_by_customer")
+    k = fraction_size(profile["rows"], fraction)
     return top_rows(
         scores,
         "avg_cost_spent_by_customer",
@@ -149,20 +137,13 @@ def top_campaign(scores: DataFrame, fraction: Fraction = CAMPAIGN_FRACTION, prof
 
 
 def report_scalars(silver: DataFrame) -> DataFrame:
-    """One row with every one-number report and the campaign population, from one scan:
-    creditcard_revenue, creditcard_revenue_formatted, card_share_pct,
-    avg_revenue_from_ios_android_pc, and the campaign's eligible, scored and score quantiles."""
+    """One row with every one-number report, from one scan: creditcard_revenue,
+    creditcard_revenue_formatted, card_share_pct and avg_revenue_from_ios_android_pc."""
     revenue = F.col("revenue")
     total = _card_total(exact_sum(F.when(card_payer(), revenue)))
-    score = F.round(ratio("revenue", "items"), 2)
     return silver.agg(
         total.alias("creditcard_revenue"),
         money_text(total).alias("creditcard_revenue_formatted"),
         _share(F.count_if(female_buyer() & card_payer()), F.count_if(female_buyer())).alias("card_share_pct"),
         _mean_revenue(exact_mean(F.when(device_user(), revenue))).alias("avg_revenue_from_ios_android_pc"),
-        F.count_if(male_buyer()).alias("eligible"),
-        F.count_if(male_buyer() & score.isNotNull()).alias("scored"),
-        F.percentile_approx(
-            F.when(male_buyer(), score), F.array(*[F.lit(p) for p in QUANTILE_GRID]), PREFILTER_ACCURACY
-        ).alias("quantiles"),
     )

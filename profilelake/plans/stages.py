@@ -12,8 +12,8 @@ Passes over the data, per stage:
 * silver: one shuffle groups bronze by all 12 columns and writes the distinct rows with their
   copy counts; one scan of that table yields every quality figure and the fit; one pass writes
   silver, observing the violations left after the repair;
-* gold: one scan answers the three one-number reports and sizes the campaign; the campaign is
-  ranked with a distributed sort of its candidates only.
+* gold: one scan answers the three one-number reports and one sizes the campaign, which is ranked
+  with a distributed sort of its candidates only.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from profilelake.operators.calibration import repair_unit, unit_factor
 from profilelake.operators.columns import conform
 from profilelake.operators.quality import last_after_first, missing_counts, row_copies
+from profilelake.operators.ranking import in_rank_order
 from profilelake.plans import reports
 from profilelake.schema import BRONZE_COLUMNS, PROFILE_COLUMNS
 from profilelake.session import discard, fresh_path
@@ -264,8 +265,8 @@ def publish_reports(spark: SparkSession, silver: DataFrame, output_root: str) ->
     write_csv(one_row.select("creditcard_revenue_formatted"), out.q1)
     write_text(reports.card_share_sentence(one_row), out.q2)
     write_csv(one_row.select("avg_revenue_from_ios_android_pc"), out.q3)
-    audience = reports.campaign_audience(silver, profile=scalars.asDict())
-    write_csv(audience.orderBy("rank").select("customer_id", "avg_cost_spent_by_customer"), out.q4)
+    audience = reports.campaign_audience(silver)
+    write_csv(in_rank_order(audience).select("customer_id", "avg_cost_spent_by_customer"), out.q4)
     values = spark.createDataFrame(
         [
             ("q1", 1, None, scalars["creditcard_revenue"]),

@@ -97,11 +97,8 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     results = []
     for partitions in (1, 7, 23):
         rows = jobs.deduplicated(spark, small).repartition(partitions)
-        scalars = reports.report_scalars(rows).first().asDict()
-        # The quantiles only prepare the campaign's cut and are approximate; the audience is exact.
-        audience = reports.campaign_audience(rows, profile=scalars).orderBy("rank").collect()
-        scalars.pop("quantiles")
-        results.append((scalars, audience))
+        audience = reports.campaign_audience(rows).orderBy("rank").collect()
+        results.append((reports.report_scalars(rows).first(), audience))
     assert results[0][1] and results[1:] == results[:-1]
     assert load(spark, small, "profile_records").count() == jobs.row_count(spark, small).first()[0]
 

@@ -109,3 +109,14 @@ def test_explicit_and_adaptive_range_partitions_agree(scored):
     assert sorted((r["rank"], r.score, r.name) for r in adaptive) == sorted(
         (r["rank"], r.score, r.name) for r in explicit
     )
+
+
+def test_files_of_ranked_rows_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE_PARTITION", 40)
+    ranked = ranking.rank_rows(spark.range(100).repartition(5), [F.col("id").desc()])
+    ranking.in_rank_order(ranked).select("rank").write.csv(str(tmp_path / "ranks"))
+    files = sorted((tmp_path / "ranks").glob("part-*"))
+    assert [int(rank) for file in files for rank in file.read_text().split()] == list(range(1, 101))
+    assert len(files) == 3
+    empty = spark.range(0).withColumn("rank", F.col("id"))
+    assert ranking.in_rank_order(empty).collect() == []

@@ -70,7 +70,6 @@ def test_one_number_reports(distinct):
         40.0,
         205804.42,
     )
-    assert (scalars.eligible, scalars.scored) == (6, 4)
 
 
 def test_campaign_ranking_and_cut(distinct):
