@@ -127,6 +127,17 @@ def positions(windows: DataFrame, name: str) -> DataFrame:
     return windows.groupBy("key").agg(F.collect_set("at").alias(name))
 
 
+def repeated_windows(windows: DataFrame) -> DataFrame:
+    """The windows whose hash occurs more than once.
+
+    Their hashes are stored before the join: Spark splits one that a large share of the texts has over
+    several tasks only if the join does not follow a grouping by the same key.
+    """
+    path = fresh_path(windows.sparkSession, "repeated-hashes")
+    write_table(windows.groupBy("hash").count().where("count > 1").select("hash"), path)
+    return windows.join(read_table(windows.sparkSession, path), "hash")
+
+
 def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """`docs` with n_words, n_removed and kept, the text without words of repeated windows.
 
@@ -142,9 +153,8 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     texts = docs.select(key.alias("key"), "text")
 
     halves = half_windows(texts, length)
-    repeated = halves.groupBy("hash").count().where("count > 1").select("hash")
     path = fresh_path(spark, "repeated-half-windows")
-    write_table(positions(halves.join(repeated, "hash"), "marks"), path)
+    write_table(positions(repeated_windows(halves), "marks"), path)
     marks = read_table(spark, path)
 
     # Most windows around a repeated half repeat as well, so only the exceptions are sent back.

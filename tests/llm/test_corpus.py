@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from profilelake.llm import fingerprints, licenses, main_text, mixing, near_duplicates, web_archives
+from profilelake.llm import fingerprints, licenses, main_text, mixing, near_duplicates, repeats, web_archives
 from profilelake.llm.language import UNDETERMINED, fit_language_model, predict_language
 from profilelake.llm.packing import pack_documents
 from profilelake.llm.repeats import remove_repeats
@@ -354,3 +354,47 @@ def test_a_source_without_ids_gives_its_share(spark):
     report = mixing.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     taken, target = report.where("doc_id IS NULL").agg(F.sum("taken"), F.max("target")).first()
     assert 0.9 * target < taken <= target < 600
+
+
+@pytest.mark.parametrize("spread", [1, 1_000])
+def test_every_document_is_followed_by_the_next(spark, spread):
+    # Invented documents; with spread ids, almost every run of ids holds a single one.
+    ids = random.Random(8).sample(range(-900, 900), 700)
+    rows = [(i * spread, f"text {i}") for i in ids]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    found = {row.doc_id: row.following.text for row in fingerprints.with_following(table, ["text"]).collect()}
+    ordered = sorted(rows)
+    assert found == {doc_id: text for (doc_id, _), (_, text) in zip(ordered, ordered[1:] + ordered[:1])}
+    odd = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c"), (1, "d"), (2, None)], table.schema)
+    followers = [row.following.text for row in fingerprints.with_following(odd, ["text"]).collect()]
+    assert sorted(map(str, followers)) == ["None", "a", "b", "c", "d"]
+    assert fingerprints.with_following(odd.limit(0), ["text"]).collect() == []
+
+
+def test_a_hot_passage_is_split_over_tasks(spark):
+    # Invented texts: a third of them hold one passage, whose windows all meet at one hash.
+    words = lambda i: " ".join(f"w{i}x{j}" for j in range(40))
+    passage = " ".join(f"shared{j}" for j in range(50))
+    rows = [(i, words(i) + (f" {passage}" if i % 3 == 0 else "")) for i in range(3_000)]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "60",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    texts = spark.createDataFrame(rows, "key long, text string").repartition(12)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = repeats.repeated_windows(repeats.half_windows(texts, 35))
+        assert joined.count() >= 1_000
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "skew=true" in plan
