@@ -88,7 +88,8 @@ def path_groups(sets: DataFrame, runs: int, depth: int = DEPTH) -> DataFrame:
     )
     groups = []
     for level in range(depth):
-        sizes = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+        # Sizes are stored before the join, or Spark would not split a path that many sets follow.
+        sizes = stored(spark, members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), "similarity-sizes")
         members = stored(spark, members.join(sizes, "path"), "similarity-paths")
         done = F.lit(True) if level == depth - 1 else F.col("size") <= GROUP_SETS
         groups.append(members.where(done).select("path", "node", "size"))
@@ -108,7 +109,7 @@ def path_groups(sets: DataFrame, runs: int, depth: int = DEPTH) -> DataFrame:
         .agg(F.min("path").alias("path"))
         .select("path")
     )
-    return stored(spark, found.join(kept, "path"), "similarity-groups")
+    return stored(spark, found.join(stored(spark, kept, "similarity-kept"), "path"), "similarity-groups")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -168,7 +169,8 @@ def link_group(path: int, group: pd.DataFrame, threshold: float, across: bool) -
 def components(edges: DataFrame) -> DataFrame:
     """The least node each node hangs together with: node, root. `edges` has node and root.
 
-    Alternates large-star and small-star steps until the edges are stars; nothing is collected.
+    Alternates large-star and small-star steps until the edges are stars; nothing is collected. The
+    least neighbours are stored before they are joined, so that Spark can split a node with many edges.
     """
     spark = edges.sparkSession
     edges = edges.where("node != root").distinct()
@@ -181,9 +183,10 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("least"))
-        least = least.select("node", F.least("node", "least").alias("least"))
+        least = stored(spark, least.select("node", F.least("node", "least").alias("least")), "similarity-least")
         large = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
-        least = large.groupBy("node").agg(F.min("root").alias("least"))
+        large = stored(spark, large, "similarity-large")
+        least = stored(spark, large.groupBy("node").agg(F.min("root").alias("least")), "similarity-least")
         small = large.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
         edges = small.union(least).where("node != root").distinct()
 
