@@ -22,6 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profilelake.session import fresh_path
+from profilelake.sources.tables import read_table, write_table
+
 PACKAGE_BYTES = 4 << 20
 CAPTURED = "1970-01-01T00:00:00Z"
 
@@ -87,11 +90,15 @@ def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0, date: str = CAPT
     rows = pages.withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
     large = F.octet_length("html") >= min_revisit_bytes
     kept = rows.where(large).groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n"))
+    # Stored before the join, or Spark would not split a payload that a large share of the pages has.
+    path = fresh_path(pages.sparkSession, "copied-payloads")
+    write_table(kept.where("n > 1"), path)
+    kept = read_table(pages.sparkSession, path)
     # Only pages with copies are joined by digest; the payloads are then dealt out by page, evenly.
     revisits = (
         rows.where(large)
         .select("page_id", "digest")
-        .join(kept.where("n > 1"), "digest")
+        .join(kept, "digest")
         .where(F.coalesce(F.col("page_id") < F.col("kept"), F.col("kept").isNotNull()))
         .select(
             F.col("page_id").alias("copy_id"),
