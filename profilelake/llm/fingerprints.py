@@ -8,9 +8,11 @@ lowest bits are stored, as one hex digit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profilelake.operators.ranking import rank_rows
+
 SHINGLE_WORDS = 5
 BINS = 256
 BIN_SHIFT = 64 - 8
@@ -18,6 +20,10 @@ DIGIT_VALUES = 16
 
 _PROBES = 6
 
+# Documents are put in order within runs of this many ids; a run's last document is followed by the
+# first of the next run.
+RUN_IDS = 256
+
 
 def _bin(value: Column) -> Column:
     """Bin of a hash. Signed order starts with bin 128, so bins are numbered from there."""
@@ -73,3 +79,29 @@ def likeness(left: Column, right: Column) -> Column:
     agree = F.filter(F.zip_with(F.split(left, ""), F.split(right, ""), lambda a, b: a == b), lambda same: same)
     chance = 1.0 / DIGIT_VALUES
     return F.greatest((F.size(agree) / float(BINS) - chance) / (1.0 - chance), F.lit(0.0))
+
+
+def with_following(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """`docs` with `following`, the `columns` of the document with the next larger doc_id.
+
+    The last document is followed by the first. Documents without an id come before all others, in an
+    order of their own, and none is lost; equal ids stand by the hash of the first of `columns`. Rows are sorted within runs of ids
+    only, and the runs, far fewer where ids are dense, are ranked over all tasks.
+    """
+    # Runs of ids are numbered above -2^55; documents without an id are dealt over runs below that.
+    tie = F.xxhash64(columns[0])
+    without_id = F.pmod(tie, F.lit(2**61)) - F.lit(2**62)
+    runs = docs.withColumn("_run", F.coalesce(F.floor(F.col("doc_id") / RUN_IDS), without_id)).repartition("_run")
+    content = F.struct(*columns)
+    heads = runs.groupBy("_run").agg(F.min_by(content, F.struct(F.isnotnull("doc_id"), "doc_id", tie)).alias("_head"))
+    ranked = rank_rows(runs.select("_run").distinct(), [F.col("_run")])
+    n_runs = ranked.agg(F.max("rank")).first()[0] or 1
+    onward = ranked.select(F.col("_run").alias("_before"), (F.col("rank") % n_runs + 1).alias("rank"))
+    heads = heads.join(ranked.join(onward, "rank"), "_run").select(F.col("_before").alias("_run"), "_head")
+    within = Window.partitionBy("_run").orderBy(F.col("doc_id").asc_nulls_first(), tie)
+    return (
+        runs.withColumn("following", F.lead(content).over(within))
+        .join(heads, "_run")
+        .withColumn("following", F.coalesce("following", "_head"))
+        .drop("_run", "_head")
+    )
