@@ -143,7 +143,7 @@ def _lines_task(password: bytes | None, only_encrypted: bool = False) -> Callabl
     return read
 
 
-def _opener() -> Callable[[str], BinaryIO]:
+def file_opener() -> Callable[[str], BinaryIO]:
     """A function that opens a stored file for seeking: nothing is read but what is asked for."""
 
     def open_stored(path: str) -> BinaryIO:
@@ -157,6 +157,28 @@ def _opener() -> Callable[[str], BinaryIO]:
     return open_stored
 
 
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write every row of `files(path, content)` to a file of its own and return where: path, length.
+
+    Paths are relative to `folder`, which all tasks must reach. A repeated task writes the same file again.
+    """
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+        from pyarrow import fs
+
+        for batch in batches:
+            paths = [f"{folder}/{path}" for path in batch["path"]]
+            for path, content in zip(paths, batch["content"]):
+                system, place = fs.FileSystem.from_uri(path)
+                system.create_dir(place.rpartition("/")[0], recursive=True)
+                with system.open_output_stream(place) as file:
+                    file.write(content)
+            yield pd.DataFrame({"path": paths, "length": [len(content) for content in batch["content"]]})
+
+    return files.select("path", "content").mapInPandas(write, "path string, length long")
+
+
 def _inventory_task(password: bytes | None) -> Callable:
     members = _member_reader(password)
 
@@ -223,7 +245,7 @@ def archive_members(files: DataFrame) -> DataFrame:
     Only the end of each file is read, where archives keep their directory. Paths are those of
     a shared folder or of a store that pyarrow opens (S3, GCS, HDFS with libhdfs).
     """
-    open_stored, names = _opener(), [column.split()[0] for column in MEMBER_DDL.split(", ")]
+    open_stored, names = file_opener(), [column.split()[0] for column in MEMBER_DDL.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zipfile
@@ -268,7 +290,7 @@ def dealt_by_size(members: DataFrame) -> DataFrame:
 
 def read_members(members: DataFrame, passphrase: str | None = None) -> DataFrame:
     """The lines of `archive_members`, as `read_archives` yields them, each member read from its place."""
-    open_members, open_stored = _member_reader(archive_password(passphrase)), _opener()
+    open_members, open_stored = _member_reader(archive_password(passphrase)), file_opener()
     in_batches = _line_batches(BATCH_LINES, BATCH_CHARS)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
