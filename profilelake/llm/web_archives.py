@@ -3,19 +3,21 @@
 A package is a ZIP file whose members are stored, not compressed: `archive/data.warc.gz`, in
 which every record is a gzip member of its own, and `indexes/index.cdxj`, which tells where each
 record starts. The reader finds the members through the ZIP directory and reads each record from
-its place in the package, without unpacking anything else.
+its place in the stored file, without unpacking anything else.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import json
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import TaskContext
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilelake.session import fresh_path
+from profilelake.sources.archives import file_opener
 from profilelake.sources.tables import read_table, write_table
 
 PACKAGE_BYTES = 4 << 20
@@ -33,6 +36,7 @@ _END64 = b"PK\x06\x06"
 _ENTRY = b"PK\x01\x02"
 _MAX32 = 0xFFFFFFFF
 _MAX16 = 0xFFFF
+_READ_BYTES = 1 << 20
 _ID = "urn:page:"
 
 
@@ -141,59 +145,138 @@ def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0, date: str = CAPT
     )
 
 
-def zip_members(package: memoryview) -> dict[str, tuple[int, int, int]]:
-    """Members of a ZIP file by name: where the data starts, its stored length, its method.
+class StoredFile:
+    """A stored file that is read by slices, each from its place."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file = file
+        self._size = file.seek(0, io.SEEK_END)
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, place: slice) -> bytes:
+        start, end, _ = place.indices(self._size)
+        self._file.seek(start)
+        return self._file.read(max(end - start, 0))
+
+
+# What holds a package: its bytes, or its file.
+Package = memoryview | StoredFile
+
+
+def zip_members(package: Package) -> dict[str, tuple[int, int, int]]:
+    """Members of a ZIP file by name: where their local header starts, their stored length, their method.
 
     Reads the central directory, through the ZIP64 records where the plain ones are full.
     Raises ValueError if there is no directory.
     """
     tail_start = max(0, len(package) - 22 - _MAX16)
-    found = bytes(package[tail_start:]).rfind(_END)
-    if found < 0:
+    tail = bytes(package[tail_start:])
+    end = tail.rfind(_END)
+    if end < 0:
         raise ValueError("not a ZIP file: it has no central directory")
-    end = tail_start + found
-    count, _, at = struct.unpack_from("<HII", package, end + 10)
-    if (count == _MAX16 or at == _MAX32) and end >= 20:
-        (end64,) = struct.unpack_from("<Q", package, end - 12)
-        if bytes(package[end64 : end64 + 4]) == _END64:
-            count, _, at = struct.unpack_from("<QQQ", package, end64 + 32)
-    members = {}
+    count, size, start = struct.unpack_from("<HII", tail, end + 10)
+    if (count == _MAX16 or _MAX32 in (size, start)) and end >= 20:
+        (at,) = struct.unpack_from("<Q", tail, end - 12)
+        if bytes(package[at : at + 4]) == _END64:
+            count, size, start = struct.unpack("<QQQ", package[at + 32 : at + 56])
+    directory = bytes(package[start : start + size])
+    members, at = {}, 0
     for _ in range(count):
-        if bytes(package[at : at + 4]) != _ENTRY:
+        if directory[at : at + 4] != _ENTRY:
             raise ValueError("the central directory of the ZIP file is damaged")
-        method, = struct.unpack_from("<H", package, at + 10)
-        packed, size, n_name, n_extra, n_comment = struct.unpack_from("<IIHHH", package, at + 20)
-        (header,) = struct.unpack_from("<I", package, at + 42)
-        name = bytes(package[at + 46 : at + 46 + n_name]).decode("utf-8", "replace")
+        (method,) = struct.unpack_from("<H", directory, at + 10)
+        packed, size, n_name, n_extra, n_comment = struct.unpack_from("<IIHHH", directory, at + 20)
+        (header,) = struct.unpack_from("<I", directory, at + 42)
+        name = directory[at + 46 : at + 46 + n_name].decode("utf-8", "replace")
         extra = at + 46 + n_name
         at = extra + n_extra + n_comment
         while extra + 4 <= at - n_comment:
-            kind, length = struct.unpack_from("<HH", package, extra)
+            kind, length = struct.unpack_from("<HH", directory, extra)
             if kind == 1:
                 # 64-bit values stand here for the fields that are full, in this order.
                 full = [size == _MAX32, packed == _MAX32, header == _MAX32]
-                values = iter(struct.unpack_from(f"<{sum(full)}Q", package, extra + 4))
+                values = iter(struct.unpack_from(f"<{sum(full)}Q", directory, extra + 4))
                 size, packed, header = (
                     next(values) if is_full else value
                     for is_full, value in zip(full, (size, packed, header), strict=True)
                 )
             extra += 4 + length
-        n_name, n_extra = struct.unpack_from("<HH", package, header + 26)
-        members[name] = header + 30 + n_name + n_extra, packed, method
+        members[name] = header, packed, method
     return members
 
 
-def record_places(package: memoryview) -> Iterator[tuple[int, int]]:
-    """Start and length of every indexed record of the stored archive members."""
+def member_start(package: Package, header: int) -> int:
+    """Where the data of the member with this local header starts."""
+    n_name, n_extra = struct.unpack("<HH", package[header + 26 : header + 30])
+    return header + 30 + n_name + n_extra
+
+
+def index_entries(lines: Iterable[bytes]) -> Iterator[tuple[str, int, int | None]]:
+    """Archive, offset and length of every record in an index; the length is None if it isn't given.
+
+    A line ends in a JSON object (CDXJ), or has fields named by letters in the first line (CDX).
+    """
+    letters: list[str] = []
+    for line in lines:
+        fields = line.decode("utf-8", "replace").split()
+        if not fields or fields[0].startswith("!"):
+            continue
+        if fields[0] == "CDX":
+            letters = fields[1:]
+        elif letters:
+            entry = dict(zip(letters, fields))
+            length = entry.get("S", "-")
+            yield entry["g"], int(entry["V"]), int(length) if length != "-" else None
+        else:
+            entry = json.loads(line[line.index(b"{") :])
+            yield entry["filename"], int(entry["offset"]), int(entry["length"]) if "length" in entry else None
+
+
+def record_places(package: Package) -> Iterator[tuple[int, int | None]]:
+    """Start and length of every indexed record of the stored archive members.
+
+    Raises ValueError if archives have no index, or are compressed once more by the package, so that
+    none of their records can be read from its place.
+    """
     members = zip_members(package)
-    archives = {name.rpartition("/")[2]: place for name, place in members.items() if name.endswith(".warc.gz")}
-    for name, (start, length, method) in members.items():
-        if name.endswith(".cdxj") and method == zipfile.ZIP_STORED:
-            for line in bytes(package[start : start + length]).splitlines():
-                entry = json.loads(line[line.index(b"{") :])
-                archive_start, _, archive_method = archives[entry["filename"]]
-                if archive_method == zipfile.ZIP_STORED:
-                    yield archive_start + int(entry["offset"]), int(entry["length"])
+    starts = {}
+    for name, (header, _, method) in members.items():
+        if name.endswith((".warc.gz", ".warc")):
+            if method != zipfile.ZIP_STORED:
+                raise ValueError(f"{name} is compressed in its package and has no records to read by place")
+            starts[name.rpartition("/")[2]] = member_start(package, header)
+    indexes = [name for name in members if name.endswith((".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz"))]
+    if starts and not indexes:
+        raise ValueError("the package holds archives but no index of their records")
+    for name in indexes:
+        header, length, method = members[name]
+        start = member_start(package, header)
+        content = bytes(package[start : start + length])
+        if method != zipfile.ZIP_STORED:
+            content = zlib.decompress(content, wbits=-15)
+        if name.endswith(".gz"):
+            content = gzip.decompress(content)
+        for archive, offset, size in index_entries(content.splitlines()):
+            archive = archive.rpartition("/")[2]
+            if archive not in starts:
+                raise ValueError(f"{name} lists records of {archive}, which is not in the package")
+            yield starts[archive] + offset, size
+
+
+def record_at(package: Package, start: int, length: int | None) -> bytes:
+    """The uncompressed record that starts at a place of a package."""
+    if length is None:
+        unpack, out = zlib.decompressobj(wbits=31), []
+        while not unpack.eof:
+            if not (part := bytes(package[start : start + _READ_BYTES])):
+                raise ValueError("a record is cut off")
+            out.append(unpack.decompress(part))
+            start += len(part)
+        return b"".join(out)
+    content = bytes(package[start : start + length])
+    return zlib.decompress(content, wbits=31) if content.startswith(b"\x1f\x8b") else content
 
 
 def read_record(record: bytes) -> dict:
@@ -218,29 +301,43 @@ def read_record(record: bytes) -> dict:
 
 
 def read_archives(packages: DataFrame, with_payload: bool = True) -> DataFrame:
-    """Records of all packages in `packages(content)`, a binary-file listing; one row per record.
+    """Records of all packages in `packages`, one row per record.
+
+    With a column `content`, packages are read from there, as a binary-file listing has them. Without, each
+    file named in `path` is opened and only its directory, its indexes and its records are read, each from its
+    place, whatever the size of the package.
 
     Columns: page_id, payload_bytes, payload_digest, record_type, refers_to, url and, unless
     `with_payload` is off, payload (null for a revisit). Digest and length are those of the full
-    payload. Null or empty content holds no record; content that is no ZIP file is an error.
+    payload. Null or empty content holds no record; what is no ZIP file, or has archives whose records
+    cannot be found, is an error.
     """
     schema = (
         "page_id string, payload_bytes long, payload_digest string, record_type string, "
         "refers_to string, url string" + ", payload binary" * with_payload
     )
     names = [field.split()[0] for field in schema.split(", ")]
+    open_stored = file_opener()
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def opened(batches: Iterator[pd.DataFrame]) -> Iterator[Package]:
         for batch in batches:
-            for content in batch["content"]:
-                if not content:
-                    continue
-                package = memoryview(content)
-                rows = [
-                    read_record(zlib.decompress(package[start : start + length], wbits=31))
-                    for start, length in record_places(package)
-                ]
-                yield pd.DataFrame(rows, columns=names)
-
-    records = packages.select("content").mapInPandas(read, schema)
+            if "content" in batch:
+                yield from (memoryview(content) for content in batch["content"] if content)
+                continue
+            for path in batch["path"]:
+                with open_stored(path) as file:
+                    yield StoredFile(file)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for package in opened(batches):
+            rows, held = [], 0
+            for start, length in record_places(package):
+                rows.append(read_record(record_at(package, start, length)))
+                held += len(rows[-1]["payload"] or b"")
+                if held >= PACKAGE_BYTES * 8:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=names)
+
+    records = packages.select("content" if "content" in packages.columns else "path").mapInPandas(read, schema)
     return records.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})

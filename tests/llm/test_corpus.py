@@ -1,10 +1,12 @@
 """Corpus operators against brute-force versions, on small made-up texts with odd rows."""
 
 import base64
+import gzip
 import hashlib
 import io
 import random
 import zipfile
+import zlib
 
 import numpy as np
 import pytest
@@ -293,7 +295,8 @@ def test_zip64_directory_is_read():
     package = memoryview(out.getvalue())
     members = web_archives.zip_members(package)
     assert len(members) == 70_002
-    start, length, method = members["b.txt"]
+    header, length, method = members["b.txt"]
+    start = web_archives.member_start(package, header)
     assert bytes(package[start : start + length]) == b"b.txt" * 3 and method == 0
     with pytest.raises(ValueError, match="not a ZIP"):
         web_archives.zip_members(memoryview(b"text"))
@@ -398,3 +401,54 @@ def test_a_hot_passage_is_split_over_tasks(spark):
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     assert "skew=true" in plan
+
+
+def _package(index_name, index, archive="archive/data.warc.gz", method=zipfile.ZIP_STORED):
+    """A package made up for the test: two records, and an index of the given name and content."""
+    records = [zlib.compress(web_archives.warc_record(str(i), f"http://h/{i}", b"<p>%d" % i, None, "2026-01-01T00:00:00Z"), wbits=31) for i in (1, 2)]
+    places = [(0, len(records[0])), (len(records[0]), len(records[1]))]
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as package:
+        package.writestr(archive, b"".join(records), method)
+        if index_name:
+            content = "".join(index(*place) for place in places)
+            header = " CDX N b a V g\n" if index is _short_cdx else " CDX N b a m s k r M S V g\n" if index is _cdx else ""
+            content = (header + content).encode()
+            package.writestr(f"indexes/{index_name}", gzip.compress(content) if index_name.endswith(".gz") else content, zipfile.ZIP_DEFLATED)
+    return out.getvalue()
+
+
+def _cdxj(offset, length):
+    return f'h)/ 2026 {{"filename": "data.warc.gz", "offset": "{offset}", "length": "{length}"}}\n'
+
+
+def _cdx(offset, length):
+    return f"h)/ 2026 http://h/ text/html 200 AAAA - - {length} {offset} data.warc.gz\n"
+
+
+def _short_cdx(offset, length):
+    return f"h)/ 2026 http://h/ {offset} data.warc.gz\n"
+
+
+@pytest.mark.parametrize(
+    "name, index",
+    [("index.cdxj", _cdxj), ("index.cdx", _cdxj), ("index.cdx", _cdx), ("index.cdx", _short_cdx), ("index.cdx.gz", _cdx), ("index.cdxj.gz", _cdxj)],
+)
+def test_packages_with_any_index_are_read_from_their_files(spark, tmp_path, name, index):
+    (tmp_path / "pages.wacz").write_bytes(_package(name, index))
+    files = spark.createDataFrame([(f"file:{tmp_path}/pages.wacz",)], "path string")
+    assert sorted((row.page_id, bytes(row.payload)) for row in web_archives.read_archives(files).collect()) == [(1, b"<p>1"), (2, b"<p>2")]
+
+
+@pytest.mark.parametrize(
+    "package, problem",
+    [
+        (lambda: _package(None, _cdxj), "no index"),
+        (lambda: _package("index.cdxj", _cdxj, archive="archive/other.warc.gz"), "not in the package"),
+        (lambda: _package("index.cdxj", _cdxj, method=zipfile.ZIP_DEFLATED), "compressed in its package"),
+        (lambda: b"no package", "not a ZIP"),
+    ],
+)
+def test_packages_whose_records_cannot_be_found_are_errors(package, problem):
+    with pytest.raises(ValueError, match=problem):
+        list(web_archives.record_places(memoryview(package())))
