@@ -5,7 +5,8 @@ it marks as such, or else what stands under the element that holds most of its t
 host with the same such element are one template. Their streams are aligned one after another into
 a wrapper, a regular expression without unions: blocks that only some pages have become optional,
 runs of like blocks become repeated groups, and texts that differ become slots. What is no slot
-belongs to the template, not to the article. Marked articles are whole as they are and need none.
+belongs to the template, not to the article. A template seen on several pages also tells where the
+article stands on those that do not show it themselves: short ones, with as much text around it.
 """
 
 from __future__ import annotations
@@ -60,6 +61,7 @@ _AROUND = frozenset(
 )
 _ARTICLE = frozenset(["article", "main"])
 _ARTICLE_NAMES = frozenset(["article", "articlebody", "content", "entry", "main", "post", "story"])
+_CONTAINERS = frozenset(["div", "section"])
 _AROUND_MARK, _ARTICLE_MARK = "!", "*"
 # Elements that never wrap an article, unless it is marked as one.
 _NO_WRAPPER = frozenset("aside button dialog footer head header menu nav select".split())
@@ -73,6 +75,17 @@ class Element:
     step: str
     inner_step: str
     chars: int = 0
+    first: str | None = None
+
+    def starts_with(self, tag: str) -> None:
+        """Note what the element holds first: an element, or text of its own (no tag)."""
+        if self.first is None:
+            self.first = tag
+
+    def place(self) -> str:
+        """The element's step in a path. Plain containers are told apart by what they hold first, as a
+        menu, an article and a footer may all be one kind of element."""
+        return f"{self.step}>{self.first or ''}" if self.tag in _CONTAINERS else self.step
 
     @property
     def around(self) -> bool:
@@ -159,6 +172,8 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         pieces.clear()
         if text:
             found.append((tuple(stack), text))
+            if stack:
+                stack[-1].starts_with("")
             for held in stack:
                 held.chars += len(text)
 
@@ -191,11 +206,13 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
                 stack.pop()  # its end tag may be left out
             elif tag not in _INLINE and stack and stack[-1].tag == "p":
                 stack.pop()  # a block ends the paragraph before it
+            if stack:
+                stack[-1].starts_with(tag)
             stack.append(opened)
     pieces.append(page[at:])
     close_block()
     free_wrappers(found)
-    return [("/".join(held.step for held in chain), text) for chain, text in found]
+    return [("/".join(held.place() for held in chain), text) for chain, text in found]
 
 
 def fold_repeats(parts: list[Part]) -> list[Part]:
@@ -282,6 +299,22 @@ def article_blocks(found: list[tuple[str, str]]) -> tuple[str | None, list[tuple
         root += f"{best}/"
 
 
+def under(found: list[tuple[str, str]], root: str) -> list[tuple[str, str]]:
+    """The blocks below an element that do not stand around an article."""
+    return [block for block in found if f"{block[0]}/".startswith(root) and _AROUND_MARK not in block[0]]
+
+
+def marked_root(held: list[tuple[str, str]]) -> str:
+    """Path of the element that marks the article which holds most of the given blocks."""
+    sizes: dict[str, int] = {}
+    for path, text in held:
+        steps = path.split("/")
+        last = max(at for at, step in enumerate(steps) if _ARTICLE_MARK in step)
+        root = "/".join(steps[: last + 1]) + "/"
+        sizes[root] = sizes.get(root, 0) + len(text)
+    return max(sizes, key=sizes.get)
+
+
 def template_keys(root: str, wrapper: list[Part]) -> list[str]:
     """Keys of the blocks of a wrapper that stay the same on several pages."""
     return sorted(
@@ -294,9 +327,22 @@ def template_keys(root: str, wrapper: list[Part]) -> list[str]:
     )
 
 
-def article_text(page: str | None, fixed: Collection[str]) -> str:
-    """Text of a page's article without the blocks whose keys are in `fixed`, unless no other is left."""
-    root, held = article_blocks(blocks(page))
+def article_text(page: str | None, fixed: Collection[str], roots: Collection[str] = ()) -> str:
+    """Text of a page's article.
+
+    `roots` are the elements that hold the article in the templates of the page's host. Of those that the
+    page has, the one with most text counts, unless the page has an article of its own elsewhere. Blocks whose
+    keys are in `fixed` are left out, unless no other is left.
+    """
+    found = blocks(page)
+    root, held = article_blocks(found)
+    size = lambda some: sum(len(text) for _, text in some)
+    known = [other for other in roots if (_ARTICLE_MARK in other if root is None else other.startswith(root))]
+    if known and (slots := max((under(found, other) for other in known), key=size)):
+        if root is not None:
+            root, held = max(known, key=lambda other: size(under(found, other))), slots
+        elif size(slots) >= size(held):
+            held = slots
     own = held
     if root is not None and len(fixed):
         fixed = set(fixed)
@@ -313,7 +359,8 @@ def _load(text: str) -> list[Part]:
 
 
 def host_rules(pages: DataFrame) -> DataFrame:
-    """Keys of the blocks that belong to the templates of each host: host, fixed. `pages` has host and html.
+    """What the templates of each host have in common: host, roots (the elements that hold the article)
+    and fixed (keys of the blocks that belong to the template). `pages` has host and html.
 
     Each task aligns the pages it reads; the tasks' wrappers are then aligned per template, in two
     steps, so that a host with most of the pages is no task's burden.
@@ -324,8 +371,8 @@ def host_rules(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"], strict=True):
                 root, held = article_blocks(blocks(page))
-                if root is not None and held:
-                    parts, template = page_parts(held), (host, root)
+                if held:
+                    parts, template = page_parts(held), (host, marked_root(held) if root is None else root)
                     wrappers[template] = align(wrappers[template], parts) if template in wrappers else parts
         task = TaskContext.get().partitionId()
         for (host, root), wrapper in wrappers.items():
@@ -341,16 +388,21 @@ def host_rules(pages: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = zip(batch["root"], batch["wrapper"], strict=True)
-            keys = [template_keys(root, _load(wrapper)) for root, wrapper in rows]
-            yield pd.DataFrame({"host": batch["host"].tolist(), "fixed": keys}, dtype=object)
+            keys, roots = [], []
+            for root, text in zip(batch["root"], batch["wrapper"], strict=True):
+                wrapper = _load(text)
+                # What a marked article holds is all its own.
+                keys.append([] if _ARTICLE_MARK in root else template_keys(root, wrapper))
+                roots.append([root] if any(len(part.pages) >= TEMPLATE_PAGES for part in wrapper) else [])
+            yield pd.DataFrame({"host": batch["host"].tolist(), "fixed": keys, "roots": roots}, dtype=object)
 
     schema = "host string, root string, task int, wrapper string"
     wrappers = pages.select("host", "html").mapInPandas(infer, schema)
     for parts in MERGE_LEVELS:
         wrappers = wrappers.groupBy("host", "root", F.pmod("task", F.lit(parts))).applyInPandas(merge, schema)
-    keys = wrappers.mapInPandas(choose, "host string, fixed array<string>").where(F.size("fixed") > 0)
-    return keys.groupBy("host").agg(F.flatten(F.collect_list("fixed")).alias("fixed"))
+    rules = wrappers.mapInPandas(choose, "host string, fixed array<string>, roots array<string>")
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("fixed", "roots")]
+    return rules.where(F.size("roots") > 0).groupBy("host").agg(*lists)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -364,22 +416,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
     path = fresh_path(spark, "host-rules")
     write_table(host_rules(pages.select(host.alias("host"), "html").where("host != ''")), path)
-    rules = read_table(spark, path).withColumnsRenamed({"host": "_host", "fixed": "_fixed"})
-    size = rules.agg(F.sum(F.length(F.to_json("_fixed")) + F.length("_host"))).first()[0] or 0
+    rules = read_table(spark, path).withColumnsRenamed({"host": "_host", "fixed": "_fixed", "roots": "_roots"})
+    size = rules.agg(F.sum(F.length(F.to_json("_fixed")) + F.length(F.to_json("_roots")) + F.length("_host"))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         rules = F.broadcast(rules)
 
     @F.pandas_udf("string")
-    def article(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for page_column, fixed_column in columns:
-            rows = zip(page_column, fixed_column, strict=True)
-            texts = [article_text(page, () if fixed is None else fixed) for page, fixed in rows]
+    def article(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for page_column, fixed_column, root_column in columns:
+            rows = zip(page_column, fixed_column, root_column, strict=True)
+            texts = [
+                article_text(page, () if fixed is None else fixed, () if roots is None else roots)
+                for page, fixed, roots in rows
+            ]
             yield pd.Series(texts, dtype=object)
 
     return (
         pages.drop("text")
         .withColumn("_host", host)
         .join(rules, "_host", "left")
-        .withColumn("text", article("html", "_fixed"))
-        .drop("_host", "_fixed")
+        .withColumn("text", article("html", "_fixed", "_roots"))
+        .drop("_host", "_fixed", "_roots")
     )

@@ -3,7 +3,9 @@
 import base64
 import gzip
 import hashlib
+import html
 import io
+import os
 import random
 import zipfile
 import zlib
@@ -18,6 +20,7 @@ from profilelake.llm.language import UNDETERMINED, fit_language_model, predict_l
 from profilelake.llm.packing import pack_documents
 from profilelake.llm.repeats import remove_repeats
 from profilelake.llm.top_k import scaled_weights, top_k
+from profilelake.sources.tables import load
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -452,3 +455,18 @@ def test_packages_with_any_index_are_read_from_their_files(spark, tmp_path, name
 def test_packages_whose_records_cannot_be_found_are_errors(package, problem):
     with pytest.raises(ValueError, match=problem):
         list(web_archives.record_places(memoryview(package())))
+
+
+def test_wrappers_find_the_article_without_telling_names(spark, data_root):
+    # The stored pages mark their articles; without these elements and any attribute, the wrappers have to do.
+    pages = load(spark, os.path.join(data_root, "sf0.01"), "pages")
+    plain = F.regexp_replace("html", r"<(/?)(?:nav|article|aside|header|footer|main|form)\b[^>]*>", "<$1div>")
+    bare = pages.withColumn("html", F.regexp_replace(plain, r"<(div|section|ul|li|p)\s[^>]*>", "<$1>"))
+    marked = {row.page_id: row.text for row in main_text.extract_main_text(pages).collect()}
+    article = F.regexp_replace(F.regexp_extract("html", r"(?s)<article\b.*</article>", 0), r"(?s)<[^>]*>|\s+", "")
+    whole = {row.page_id: html.unescape(row.text) for row in pages.select("page_id", article.alias("text")).collect()}
+    assert {page: "".join(text.split()) for page, text in marked.items()} == {page: "".join(text.split()) for page, text in whole.items()}
+    found = {row.page_id: row.text for row in main_text.extract_main_text(bare).collect()}
+    assert sum(found[page] == text for page, text in marked.items()) >= 0.9 * len(marked)
+    hosts = pages.select(F.regexp_extract("url", "://([^/]*)", 1).alias("host"), "html")
+    assert main_text.host_rules(hosts).count() > 10
