@@ -34,6 +34,8 @@ LONGEST_GROUP = 4
 # The element with the article has this share of the text outside the surroundings.
 ARTICLE_SHARE = 0.8
 TEMPLATE_PAGES = 3
+# An element that holds the article on other pages of the host does so on a page with this share of its text.
+SLOT_SHARE = 0.2
 
 # Elements without text of their own for the reader, with all they hold.
 _SILENT = "script|style|noscript|template|svg|iframe|object|textarea|math|canvas"
@@ -331,18 +333,19 @@ def article_text(page: str | None, fixed: Collection[str], roots: Collection[str
     """Text of a page's article.
 
     `roots` are the elements that hold the article in the templates of the page's host. Of those that the
-    page has, the one with most text counts, unless the page has an article of its own elsewhere. Blocks whose
+    page has, the innermost counts, unless the page has its article elsewhere. Blocks whose
     keys are in `fixed` are left out, unless no other is left.
     """
     found = blocks(page)
     root, held = article_blocks(found)
     size = lambda some: sum(len(text) for _, text in some)
     known = [other for other in roots if (_ARTICLE_MARK in other if root is None else other.startswith(root))]
-    if known and (slots := max((under(found, other) for other in known), key=size)):
-        if root is not None:
-            root, held = max(known, key=lambda other: size(under(found, other))), slots
-        elif size(slots) >= size(held):
-            held = slots
+    # The innermost element says most, if the page has more than a few words there.
+    for other in sorted(known, key=lambda other: (-other.count("/"), other)):
+        slots = under(found, other)
+        if size(slots) >= (size(held) if root is None else SLOT_SHARE * size(held)) > 0:
+            root, held = root if root is None else other, slots
+            break
     own = held
     if root is not None and len(fixed):
         fixed = set(fixed)
