@@ -39,6 +39,9 @@ CATEGORIES = [
     "sacc_items",
 ]
 
+# A sketch has two to the power of this many registers.
+SKETCH_BITS = 14
+
 # What a customer's history compares; the two day counts grow by themselves.
 HISTORY_COLUMNS = BRONZE_COLUMNS[3:]
 
@@ -75,6 +78,39 @@ def current_customers(spark: SparkSession, folder: str, output: str | None = Non
     return _stored(latest.select("customer_id", *columns), output, "customers")
 
 
+def summarise_exports(profiles: DataFrame, summaries: str) -> None:
+    """Add a summary of the customers in `profiles` (customer_id, export_date) to the table `summaries`.
+
+    It has one HyperLogLog sketch of 16 KB at most per export date. Later files of a date may be added
+    on their own, and adding profiles twice changes no count.
+    """
+    sketches = profiles.groupBy("export_date").agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
+    sketches.write.mode("append").parquet(summaries)
+
+
+def customers_between(summaries: DataFrame) -> DataFrame:
+    """For every two export dates, how many different customers the exports between them list.
+
+    Both dates are included. The standard error is below 1%. Only summaries are read: each date gets the
+    ones from it on, which are merged day after day.
+    """
+    daily = summaries.groupBy("export_date").agg(F.hll_union_agg("customers").alias("customers"))
+    dates = sorted(row[0] for row in summaries.select("export_date").distinct().collect())
+    known = F.lit(dates) if dates else F.array().cast("array<date>")
+    earlier = F.filter(known, lambda date: date <= F.col("export_date"))
+    so_far = Window.partitionBy("from_date").orderBy("to_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(F.explode(earlier).alias("from_date"), F.col("export_date").alias("to_date"), "customers").select(
+        "from_date", "to_date", F.hll_sketch_estimate(F.hll_union_agg("customers").over(so_far)).alias("customers")
+    )
+
+
+def customers_by_export_range(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """How many different customers were seen in any range of export dates, from stored summaries."""
+    path = summaries or fresh_path(spark, "export-summaries")
+    summarise_exports(_dated_profiles(spark, folder).where("export_date IS NOT NULL"), path)
+    return customers_between(read_table(spark, path))
+
+
 def customer_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each customer's versions: the values that held from `valid_from` until before `valid_to`
     (null for the current version).
@@ -96,19 +132,22 @@ def customer_history(spark: SparkSession, folder: str, output: str | None = None
     )
 
 
-def customer_value_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Current customers scored 1 to 5 on how recently, how often and for how much they bought.
-
-    The last-order age is repaired first, by the factor fitted over these customers. A score says
-    in which fifth the share of customers with a worse value falls; equal values share a score.
-    """
+def _repaired_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers with the last-order age in days, by the factor fitted over these customers."""
     customers = current_customers(spark, folder)
     cohort = calibration.single_order_cohort(customers)
     fit = calibration.fit_line(cohort, "days_since_first_order", "days_since_last_order")
     factor = fit.select(calibration.unit_factor(F.col("slope"))).first()[0]
-    measures = calibration.repair_unit(customers, "days_since_last_order", factor).select(
-        "customer_id", "days_since_last_order", "orders", "revenue"
-    )
+    return calibration.repair_unit(customers, "days_since_last_order", factor)
+
+
+def customer_value_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Current customers scored 1 to 5 on how recently, how often and for how much they bought.
+
+    The last-order age is repaired first. A score says in which fifth the share of customers with a
+    worse value falls; equal values share a score.
+    """
+    measures = _repaired_customers(spark, folder).select("customer_id", "days_since_last_order", "orders", "revenue")
     scores = fifth_scores(
         measures,
         {
@@ -120,6 +159,24 @@ def customer_value_scores(spark: SparkSession, folder: str, output: str | None =
     return _stored(scores, output, "customer-scores")
 
 
+def win_back_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Customers whose last order is longer ago than their usual gap between orders, as headed CSV.
+
+    The usual gap is the mean number of days between two orders. Customers with a single order, or
+    whose orders all fell on one day, have none and are left out.
+    """
+    first, last = F.col("days_since_first_order"), F.col("days_since_last_order")
+    late = (
+        _repaired_customers(spark, folder)
+        .where((F.col("orders") >= 2) & (first > last))
+        .select("customer_id", last, ((first - last) / (F.col("orders") - 1)).alias("usual_gap"), "revenue")
+        .where(last > F.col("usual_gap"))
+    )
+    listed = _stored(late, None, "win-back-list")
+    write_csv(listed, output or fresh_path(spark, "win-back-csv"))
+    return listed
+
+
 def mailing_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The campaign audience to mail, as headed CSV: each customer once, with their best score.
 

@@ -397,3 +397,62 @@ FROM (
 WHERE plain <> 'C000000000000'
 GROUP BY plain
 """
+
+PURCHASE_FUNNEL_SQL = """
+WITH e AS (
+  SELECT user_id, event_type, row(ts, event_id) AS place FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+),
+signups AS (SELECT user_id, min(place) FILTER (event_type = 'signup') AS signup FROM e GROUP BY user_id),
+views AS (
+  SELECT s.user_id, signup, min(place) AS view
+  FROM signups s LEFT JOIN e ON e.user_id = s.user_id AND event_type = 'view' AND place > signup GROUP BY ALL
+),
+clicks AS (
+  SELECT v.user_id, signup, view, min(place) AS click
+  FROM views v LEFT JOIN e ON e.user_id = v.user_id AND event_type = 'click' AND place > view GROUP BY ALL
+),
+purchases AS (
+  SELECT c.user_id, signup, view, click, min(place) AS purchase
+  FROM clicks c LEFT JOIN e ON e.user_id = c.user_id AND event_type = 'purchase' AND place > click GROUP BY ALL
+)
+SELECT user_id, signup[1] AS signup_at, view[1] AS view_at, click[1] AS click_at, purchase[1] AS purchase_at
+FROM purchases
+"""
+
+LAST_ERROR_BEFORE_PURCHASE_SQL = """
+WITH purchases AS (SELECT DISTINCT event_id, user_id, ts FROM events WHERE event_type = 'purchase'),
+errors AS (SELECT event_id, user_id, ts FROM events WHERE event_type = 'error')
+SELECT p.event_id, p.user_id, p.ts AS purchased_at,
+  max(row(e.ts, e.event_id)) FILTER (e.ts IS NOT NULL)[2] AS error_event_id, max(e.ts) AS error_at
+FROM purchases p LEFT JOIN errors e ON e.user_id = p.user_id AND e.ts < p.ts
+GROUP BY p.event_id, p.user_id, p.ts
+"""
+
+PROFILES_FROM_ORDERS_SQL = """
+WITH lines AS (
+  SELECT l_orderkey, sum(l_quantity) AS items, sum(l_quantity) FILTER (l_returnflag = 'R') AS returns
+  FROM (SELECT DISTINCT * FROM lineitem) GROUP BY l_orderkey
+),
+today AS (SELECT max(o_orderdate)::DATE AS today FROM orders)
+SELECT o_custkey::VARCHAR AS customer_id,
+  date_diff('day', min(o_orderdate)::DATE, any_value(today)) AS days_since_first_order,
+  date_diff('day', max(o_orderdate)::DATE, any_value(today)) AS days_since_last_order,
+  count(*) AS orders, coalesce(sum(items), 0)::DOUBLE AS items, coalesce(sum(returns), 0)::DOUBLE AS returns,
+  sum(o_totalprice) AS revenue
+FROM orders LEFT JOIN lines ON l_orderkey = o_orderkey CROSS JOIN today
+WHERE o_custkey IS NOT NULL
+GROUP BY o_custkey
+"""
+
+VISITOR_SESSIONS_SQL = """
+WITH e AS (SELECT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, true) AS starts FROM e
+),
+numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM marked
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT event_id) AS events,
+  count(DISTINCT event_id) FILTER (event_type = 'purchase') AS purchases
+FROM numbered GROUP BY user_id, session
+"""

@@ -110,3 +110,6 @@ ARCHIVE_LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType(), True),
     ]
 )
+
+# Visits to the site: what the sessions need of the table `events`.
+EVENT_SCHEMA = "event_id long, ts timestamp_ntz, user_id long, event_type string"

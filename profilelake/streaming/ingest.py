@@ -23,8 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from profilelake.functions import exact_sum
 from profilelake.operators.columns import conform
 from profilelake.operators.quality import fold_copies_in_batches, missing_counts
+from profilelake.operators.sequences import session_starts
 from profilelake.plans import reports
-from profilelake.schema import BINARY_FILE_SCHEMA, BRONZE_COLUMNS, DROP_SCHEMA, LINE_SCHEMA, PROFILE_COLUMNS
+from profilelake.schema import BINARY_FILE_SCHEMA, BRONZE_COLUMNS, DROP_SCHEMA, EVENT_SCHEMA, LINE_SCHEMA, PROFILE_COLUMNS
 from profilelake.sources.archives import read_archives
 from profilelake.sources.json_lines import parse_profiles
 
@@ -74,7 +75,7 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     return reader.load(folder)
 
 
-def written_so_far(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+def written_so_far(spark: SparkSession, output: str, schema: T.StructType | str) -> DataFrame:
     """The table a stream writes to `output`; empty before its first micro-batch."""
     try:
         written = spark.read.schema(schema).parquet(output)
@@ -180,3 +181,38 @@ def missing_report_so_far(spark: SparkSession, output: str) -> DataFrame:
     schema = T.StructType([T.StructField(n, T.LongType()) for n in names])
     batches = written_so_far(spark, output, schema)
     return batches.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+def events_stream(
+    spark: SparkSession, folder: str, pattern: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of site events from the Parquet files in `folder` whose names match `pattern`."""
+    return _file_reader(spark, pattern, files_per_trigger).schema(EVENT_SCHEMA).parquet(folder)
+
+
+def collect_visits(events: DataFrame, output: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Append the events that can belong to a session, those with a user and a time, to `output`.
+
+    An event may come any time late and then extend a session or join two, so no session is ever final.
+    Sessions are therefore cut from the collected events when they are asked for (`sessions_so_far`),
+    and no state grows with the stream.
+    """
+    return _append(events.where("user_id IS NOT NULL AND ts IS NOT NULL"), output, checkpoint, once)
+
+
+def sessions_so_far(spark: SparkSession, output: str, gap: str = "30 minutes") -> DataFrame:
+    """The sessions of the events that `collect_visits` has written so far.
+
+    One row per session: user_id, session_start, session_end, and the different events and purchases in it.
+    """
+    visits = session_starts(written_so_far(spark, output, EVENT_SCHEMA), "user_id", "ts", gap)
+    bought = F.coalesce(F.col("event_type") == "purchase", F.lit(False))
+    # Copies fold before the session's events are counted, so that a long session is counted in parts.
+    events = visits.groupBy("user_id", "session_start", "event_id").agg(
+        F.max("ts").alias("ts"), F.bool_or(bought).alias("bought")
+    )
+    return events.groupBy("user_id", "session_start").agg(
+        F.max("ts").alias("session_end"),
+        F.count("event_id").alias("events"),
+        F.count(F.when(F.col("bought"), F.col("event_id"))).alias("purchases"),
+    )

@@ -21,6 +21,7 @@ from profilelake.streaming import ingest
 
 LINES = "profile_lines"
 DROPS = "profile_drops"
+EVENTS = "events"
 
 
 def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
@@ -100,3 +101,12 @@ def stream_missing_report(spark: SparkSession, folder: str) -> DataFrame:
     output, checkpoint = f"{root}/output", f"{root}/checkpoint"
     run(lambda out, ck: ingest.running_missing_report(lines, out, ck, once=True), output, checkpoint)
     return ingest.missing_report_so_far(spark, output)
+
+
+def stream_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's sessions after all events have streamed in, whatever their order."""
+    events = ingest.events_stream(spark, *table_files(spark, folder, EVENTS))
+    root = fresh_path(spark, "stream-visits")
+    output, checkpoint = f"{root}/output", f"{root}/checkpoint"
+    run(lambda out, ck: ingest.collect_visits(events, out, ck, once=True), output, checkpoint)
+    return ingest.sessions_so_far(spark, output)

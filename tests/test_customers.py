@@ -176,3 +176,48 @@ def test_jobs_on_empty_tables(spark, tmp_path):
         assert job(spark, folder).collect() == []
     pairs = jobs.category_affinity(spark, folder).collect()
     assert len(pairs) == 45 and {tuple(r)[2:] for r in pairs} == {(0, 0, 0, None)}
+
+
+def test_customers_of_any_export_range(spark, small):
+    """Estimates against exact counts over the given lines."""
+    seen = defaultdict(set)
+    for row in jobs._dated_profiles(spark, small).select("export_date", "customer_id").collect():
+        seen[row.export_date].add(row.customer_id)
+    ranges = {(r.from_date, r.to_date): r.customers for r in jobs.customers_by_export_range(spark, small).collect()}
+    assert set(ranges) == {(a, b) for a in seen for b in seen if a <= b}
+    for (first, last), customers in ranges.items():
+        exact = len(set().union(*(ids for date, ids in seen.items() if first <= date <= last)))
+        assert abs(customers - exact) <= 0.05 * exact
+
+
+def test_export_summaries_grow_by_single_deliveries(spark, tmp_path):
+    path = str(tmp_path / "summaries")
+    for rows in ([("A", MAY_1), ("B", MAY_1)], [("B", MAY_3), ("C", MAY_3)], [("D", MAY_1), ("A", MAY_1)]):
+        jobs.summarise_exports(spark.createDataFrame(rows, "customer_id string, export_date date"), path)
+    counts = multiset(jobs.customers_between(read_table(spark, path)).collect())
+    assert counts == multiset([(MAY_1, MAY_1, 3), (MAY_1, MAY_3, 4), (MAY_3, MAY_3, 2)])
+    assert jobs.customers_between(read_table(spark, path).limit(0)).count() == 0
+
+
+def test_customers_are_won_back_after_their_usual_gap(spark, tmp_path):
+    """Profiles made up for this test; last orders are recorded in hours, 24 to a day."""
+    first_days = {f"single {days}": (days, 24 * days, 1) for days in (10, 50, 90)}
+    others = {
+        "late": (100, 24 * 60, 3),
+        "in time": (100, 24 * 10, 3),
+        "gap just reached": (100, 24 * 50, 2),
+        "one day": (40, 24 * 40, 2),
+        "unknown": (None, 24 * 40, 2),
+    }
+    lines = [
+        json.dumps({"customer_id": name, "days_since_first_order": first, "days_since_last_order": last, "orders": orders})
+        for name, (first, last, orders) in (first_days | others).items()
+    ]
+    rows = [("exports/2026-05-01/profiles.json", number, line) for number, line in enumerate(lines, 1)]
+    write_table(
+        spark.createDataFrame(rows, "source_file string, line_no bigint, line string"), str(tmp_path / "profile_lines.parquet")
+    )
+    output = str(tmp_path / "list")
+    listed = jobs.win_back_list(spark, str(tmp_path), output)
+    assert [tuple(row) for row in listed.collect()] == [("late", 60.0, 20.0, None)]
+    assert read_csv(spark, output, listed.schema).collect() == listed.collect()
