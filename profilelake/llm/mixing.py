@@ -23,6 +23,9 @@ MAX_REPEATS = 3
 BLOCKS_PER_SOURCE = 4_096
 BLOCK_DOCS = 8_192
 OUTPUT_SHARDS = 64
+# How many orders of a source's blocks are tried, and the miss, as a share of the target, that ends it.
+ORDERS = 16
+NEAR_ENOUGH = 0.001
 SHARD_DOCS = 131_072
 
 
@@ -63,22 +66,39 @@ def source_targets(
     )
 
 
+def filling(sizes: np.ndarray, order: np.ndarray, room: float) -> np.ndarray:
+    """Which blocks go into `room` words if each, in this order, is taken when it still fits."""
+    taken = np.zeros(len(sizes), bool)
+    for block in order:
+        if 0 < sizes[block] <= room:
+            taken[block] = True
+            room -= sizes[block]
+    return taken
+
+
 def block_copies(blocks: pd.DataFrame, seed: int) -> np.ndarray:
     """How often the mix takes each block of one source.
 
-    All blocks are taken as often as the target covers the whole source. Of the rest of the
-    target, blocks in a permuted order each take what still fits.
+    All blocks are taken as often as the target covers the whole source. For the rest of the
+    target, blocks in a permuted order are either taken or left out while they fit: a large block
+    may be too much for the words to take, but not for those to leave. Of a source with few blocks
+    several orders are tried, until the words taken are near enough to the target.
     """
     sizes = blocks["words"].to_numpy(np.int64)
     target, total = float(blocks["target"].iloc[0]), int(sizes.sum())
     whole = int(target // total) if total else 0
-    copies = np.full(len(sizes), whole)
     left = target - whole * total
-    for block in np.random.default_rng(seed).permutation(len(sizes)):
-        if 0 < sizes[block] <= left:
-            copies[block] += 1
-            left -= sizes[block]
-    return copies
+    draw = np.random.default_rng(seed)
+    nearest, best = math.inf, np.zeros(len(sizes), bool)
+    for _ in range(ORDERS):
+        order = draw.permutation(len(sizes))
+        for taken in filling(sizes, order, left), ~filling(sizes, order, total - left):
+            miss = abs(int(sizes[taken].sum()) - left)
+            if miss < nearest:
+                nearest, best = miss, taken
+        if nearest <= NEAR_ENOUGH * target:
+            break
+    return whole + best.astype(int)
 
 
 def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:

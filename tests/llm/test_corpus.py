@@ -11,6 +11,7 @@ import zipfile
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,6 +206,19 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark, empty):
     assert mixing.mix_report(empty).count() == 0 and mixing.mix_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("target", [9_900, 10_000, 5_100, 25_700, 30_000, 0])
+def test_blocks_of_a_source_come_near_its_target(target):
+    """Against the nearest sum that any choice of blocks gives; one block holds half of the words."""
+    sizes = [5_000, 100, 700, 900, 400, 1_300, 600, 1_000]
+    copies = mixing.block_copies(pd.DataFrame({"words": sizes, "target": float(target)}), seed=0)
+    sums = {0}
+    for size in sizes:
+        sums |= {size + other for other in sums}
+    best = min(abs(target % 10_000 - words) for words in sums)
+    assert copies.max() <= 3 and copies.max() - copies.min() <= 1
+    assert abs(copies @ np.array(sizes) - target) <= best + 100
+
+
 def test_quotas_are_split_exactly():
     quotas = np.array([1000, 0, 37, 500])
     shares = mixing.split_quotas(quotas, 7, seed=3)
