@@ -1,18 +1,21 @@
-"""Quality rules of documents: a decision list learned from labelled statistics, in Spark functions only.
+"""Quality rules of documents: a decision list learned from labelled statistics.
 
 Rules are learned one after another (sequential covering). A rule grows by the threshold that best
 tells the bad rows from the good ones it still covers, on two thirds of the labelled rows; its last
 conditions are then pruned while that serves it on the other third, and the rows it covers are set
-aside for the next one. Every step is one aggregation of all labelled rows; only counts per feature and
-threshold reach the driver. The finished list is an ordered conditional expression.
+aside for the next one. Every step is one aggregation of all labelled rows, and there are at most
+MAX_RULES * (MAX_CONDITIONS + 1) steps; only counts per feature and threshold leave a task. The finished
+list is an ordered conditional expression.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -169,23 +172,39 @@ def _gain(bad: int, good: int, bad_before: int, good_before: int) -> float:
     return bad * (math.log2(bad / (bad + good)) - math.log2(bad_before / (bad_before + good_before)))
 
 
+def counts_by_range(rows: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
+    """Bad and good rows per feature and range, the number of its thresholds that a value reaches.
+
+    Each task counts its own rows, so what it hands on is one row per range, however many it reads.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import numpy as np
+        import pandas as pd
+
+        held = {name: np.zeros((2, len(values) + 1), dtype="int64") for name, values in cuts.items()}
+        for batch in batches:
+            good = batch["good"].to_numpy(dtype="int64")
+            for name, counts in held.items():
+                np.add.at(counts, (good, np.searchsorted(cuts[name], batch[name], side="right")), 1)
+        for name, (bad, good) in held.items():
+            yield pd.DataFrame({"feature": name, "range": range(len(bad)), "bad": bad, "good": good})
+
+    features = rows.select("good", *(feature(name).alias(name) for name in cuts))
+    return features.mapInPandas(count, "feature string, range int, bad long, good long")
+
+
 def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition | None:
     """The condition that gains most on `rows`, from one count per feature and range of values."""
-    ranges = F.array(
-        *(
-            sum((F.when(feature(name) >= cut, 1).otherwise(0) for cut in cuts[name]), F.lit(0))
-            for name in FEATURES
-        )
-    )
     counts = (
-        rows.select("good", F.posexplode(ranges).alias("feature", "range"))
+        counts_by_range(rows, cuts)
         .groupBy("feature", "range")
-        .agg(F.count_if(~F.col("good")).alias("bad"), F.count_if("good").alias("good"))
+        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
         .collect()
     )
     best, most = None, 1e-9
-    for i, name in enumerate(FEATURES):
-        held = {row.range: (row.bad, row.good) for row in counts if row.feature == i}
+    for name in FEATURES:
+        held = {row.range: (row.bad, row.good) for row in counts if row.feature == name}
         bad_all, good_all = (sum(pair[side] for pair in held.values()) for side in (0, 1))
         if not bad_all or not good_all:
             return None

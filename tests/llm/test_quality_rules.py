@@ -3,10 +3,19 @@
 import os
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from profilelake.llm.quality_rules import judge_documents, learn_rules, text_statistics
+from profilelake.llm.quality_rules import (
+    FEATURES,
+    STATISTICS,
+    counts_by_range,
+    feature,
+    judge_documents,
+    learn_rules,
+    text_statistics,
+)
 from profilelake.sources.tables import load
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -64,6 +73,22 @@ def test_rules_find_what_the_labels_say(spark):
     assert {row.rule.split()[0] for row in found.values() if row.rule} == {"symbols_per_char", "capitals_per_char"}
 
 
+def test_tasks_hand_on_counts_and_not_rows(spark):
+    # Made-up statistics.
+    rows = spark.range(0, 6000, 1, 3).select(
+        (F.col("id") % 3 == 0).alias("good"), *((F.col("id") % (7 + i)).alias(name) for i, name in enumerate(STATISTICS))
+    )
+    cuts = {name: [0.0, 0.5, 1.0, 2.5] for name in FEATURES}
+    counts = counts_by_range(rows, cuts).collect()
+    assert len(counts) <= 3 * len(FEATURES) * 5
+    found, wanted = Counter(), Counter()
+    for row in counts:
+        found.update({(row.feature, row.range, False): row.bad, (row.feature, row.range, True): row.good})
+    for row in rows.select("good", *(feature(name).alias(name) for name in FEATURES)).collect():
+        wanted.update((name, sum(row[name] >= cut for cut in cuts[name]), row.good) for name in FEATURES)
+    assert +found == wanted
+
+
 def test_labels_of_one_kind_give_no_rules(spark):
     docs = spark.createDataFrame([(i, f"some words of text number {i} with ten words in all") for i in range(20)], "doc_id long, text string")
     for good in (True, False, None):
