@@ -8,7 +8,7 @@ store that Spark reads. Both open archives with Python's `zipfile` and yield lin
 batches; nothing is staged on a local disk and no archive passes through the driver. Files are
 recognised as archives by content, not by name; anything else is skipped.
 
-The task functions are built as closures that import only the standard library and pandas, so
+The task functions are built as closures that import only the standard library, pandas and pyarrow, so
 executors need nothing of this package installed.
 """
 
@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from profilelake.sources.tables import read_table, write_table
 
 ARCHIVE_INVENTORY_DDL = "path string, is_zip boolean, encrypted boolean, members bigint, lines bigint"
 
-# A pandas batch handed back to Spark ends at so many lines, or characters if the lines are long.
+# A batch handed back to Spark ends at so many lines, or characters if the lines are long.
 BATCH_LINES = 20_000
 BATCH_CHARS = 32_000_000
 
@@ -107,10 +108,11 @@ def _member_reader(password: bytes | None) -> Callable:
 def _line_batches(max_lines: int, max_chars: int) -> Callable:
     """A function that gives the lines of (archive, member, lines) as rows, in bounded batches."""
 
-    def batches(members: Iterator[tuple[str, str, Iterator[str]]]) -> Iterator[pd.DataFrame]:
-        import pandas as pd
+    def batches(members: Iterator[tuple[str, str, Iterator[str]]]) -> Iterator[pa.RecordBatch]:
+        import pyarrow as pa
 
-        columns: dict[str, list] = {"archive": [], "member": [], "line_no": [], "line": []}
+        types = {"archive": pa.string(), "member": pa.string(), "line_no": pa.int64(), "line": pa.string()}
+        columns: dict[str, list] = {name: [] for name in types}
         held = 0
         for archive, member, lines in members:
             for line_no, line in enumerate(lines, 1):
@@ -118,25 +120,40 @@ def _line_batches(max_lines: int, max_chars: int) -> Callable:
                     values.append(value)
                 held += len(line)
                 if len(columns["line"]) >= max_lines or held >= max_chars:
-                    yield pd.DataFrame(columns)
+                    yield pa.RecordBatch.from_pydict(columns, pa.schema(types))
                     columns, held = {name: [] for name in columns}, 0
         if columns["line"]:
-            yield pd.DataFrame(columns)
+            yield pa.RecordBatch.from_pydict(columns, pa.schema(types))
 
     return batches
 
 
-def _lines_task(password: bytes | None, only_encrypted: bool = False) -> Callable:
-    members, in_batches = _member_reader(password), _line_batches(BATCH_LINES, BATCH_CHARS)
+def _stored_files() -> Callable:
+    """A function that gives the files of a listing one by one as (path, open file).
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    A batch holds many files; only the one that is being read is copied out of it.
+    """
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
         import io
 
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                yield path.as_py(), io.BytesIO(content.as_py())
+            # Let go of it before the next one is loaded.
+            batch = content = None
+
+    return files
+
+
+def _lines_task(password: bytes | None, only_encrypted: bool = False) -> Callable:
+    members, in_batches, files = _member_reader(password), _line_batches(BATCH_LINES, BATCH_CHARS), _stored_files()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from in_batches(
             (path, member, lines)
-            for batch in batches
-            for path, content in zip(batch["path"], batch["content"])
-            for member, encrypted, lines in members(path, io.BytesIO(content))
+            for path, file in files(batches)
+            for member, encrypted, lines in members(path, file)
             if encrypted or not only_encrypted
         )
 
@@ -180,36 +197,29 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _inventory_task(password: bytes | None) -> Callable:
-    members = _member_reader(password)
+    members, files = _member_reader(password), _stored_files()
 
-    def inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import io
+    def inventory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zipfile
 
-        import pandas as pd
+        import pyarrow as pa
 
-        for batch in batches:
-            rows = []
-            for path, content in zip(batch["path"], batch["content"]):
-                data = bytes(content)
-                buffer = io.BytesIO(data)
-                is_zip = zipfile.is_zipfile(buffer)
-                if is_zip:
-                    try:
-                        zipfile.ZipFile(buffer).close()
-                    except (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, EOFError):
-                        is_zip = False
-                if not is_zip:
-                    rows.append((path, False, None, None, None))
-                    continue
-                encrypted, count, total = False, 0, 0
-                for _, member_encrypted, lines in members(path, buffer):
-                    encrypted = encrypted or member_encrypted
-                    count += 1
-                    total += sum(1 for _ in lines)
-                rows.append((path, True, encrypted, count, total))
-            frame = pd.DataFrame(rows, columns=["path", "is_zip", "encrypted", "members", "lines"])
-            yield frame.astype({"members": "Int64", "lines": "Int64", "encrypted": "boolean"})
+        types = {"path": pa.string(), "is_zip": pa.bool_(), "encrypted": pa.bool_(), "members": pa.int64(), "lines": pa.int64()}
+        for path, file in files(batches):
+            is_zip = zipfile.is_zipfile(file)
+            if is_zip:
+                try:
+                    zipfile.ZipFile(file).close()
+                except (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, EOFError):
+                    is_zip = False
+            row = {"path": path, "is_zip": is_zip}
+            if is_zip:
+                row |= {"encrypted": False, "members": 0, "lines": 0}
+                for _, member_encrypted, lines in members(path, file):
+                    row["encrypted"] = row["encrypted"] or member_encrypted
+                    row["members"] += 1
+                    row["lines"] += sum(1 for _ in lines)
+            yield pa.RecordBatch.from_pylist([row], pa.schema(types))
 
     return inventory
 
@@ -222,20 +232,20 @@ def read_archives(drops: DataFrame, passphrase: str | None = None) -> DataFrame:
     newline. Members with the same name in different archives are all read.
     """
     task = _lines_task(archive_password(passphrase))
-    return drops.select("path", "content").mapInPandas(task, ARCHIVE_LINE_SCHEMA)
+    return drops.select("path", "content").mapInArrow(task, ARCHIVE_LINE_SCHEMA)
 
 
 def archive_inventory(drops: DataFrame, passphrase: str | None = None) -> DataFrame:
     """One row per file: whether it is a complete ZIP archive, whether any member is encrypted,
     and its number of members and lines (null for files that are not archives)."""
     task = _inventory_task(archive_password(passphrase))
-    return drops.select("path", "content").mapInPandas(task, ARCHIVE_INVENTORY_DDL)
+    return drops.select("path", "content").mapInArrow(task, ARCHIVE_INVENTORY_DDL)
 
 
 def encrypted_lines(drops: DataFrame, passphrase: str | None) -> DataFrame:
     """The lines of encrypted members only, as `read_archives` yields them."""
     task = _lines_task(archive_password(passphrase), only_encrypted=True)
-    return drops.select("path", "content").mapInPandas(task, ARCHIVE_LINE_SCHEMA)
+    return drops.select("path", "content").mapInArrow(task, ARCHIVE_LINE_SCHEMA)
 
 
 def archive_members(files: DataFrame) -> DataFrame:
@@ -293,17 +303,17 @@ def read_members(members: DataFrame, passphrase: str | None = None) -> DataFrame
     open_members, open_stored = _member_reader(archive_password(passphrase)), file_opener()
     in_batches = _line_batches(BATCH_LINES, BATCH_CHARS)
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def opened() -> Iterator[tuple[str, str, Iterator[str]]]:
             for batch in batches:
-                for path, number in zip(batch["path"], batch["number"]):
+                for path, number in zip(batch["path"].to_pylist(), batch["number"].to_pylist()):
                     with open_stored(path) as file:
                         for member, _, lines in open_members(path, file, number):
                             yield path, member, lines
 
         yield from in_batches(opened())
 
-    return members.select("path", "number").mapInPandas(read, ARCHIVE_LINE_SCHEMA)
+    return members.select("path", "number").mapInArrow(read, ARCHIVE_LINE_SCHEMA)
 
 
 def read_landing_folder(spark: SparkSession, folder: str, passphrase: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """The archive source, on archives the test builds and on the whole small landing table."""
 
 import datetime
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from helpers import multiset
 from pyspark.sql import functions as F
@@ -59,6 +61,18 @@ def test_lines_of_every_archive_member(listing):
     )
 
 
+def test_files_of_a_batch_are_copied_one_at_a_time():
+    # Made-up files, none of them an archive.
+    batch = pa.RecordBatch.from_pydict({"path": [f"file:/landing/{i}" for i in range(40)], "content": [bytes(1 << 20)] * 40})
+    tracemalloc.start()
+    try:
+        rows = list(archives._lines_task(None)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == [] and peak < 5 << 20
+
+
 def test_only_encrypted_members(listing):
     lines = archives.encrypted_lines(listing, PASSPHRASE).collect()
     assert {(r.archive, r.line_no) for r in lines} == {
