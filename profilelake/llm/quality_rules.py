@@ -1,4 +1,4 @@
-"""Quality rules of documents: a decision list learned from labelled statistics.
+"""Quality rules of documents: a decision list learned from labelled statistics, in Spark functions only.
 
 Rules are learned one after another (sequential covering). A rule grows by the threshold that best
 tells the bad rows from the good ones it still covers, on two thirds of the labelled rows; its last
@@ -11,11 +11,9 @@ list is an ordered conditional expression.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,36 +170,40 @@ def _gain(bad: int, good: int, bad_before: int, good_before: int) -> float:
     return bad * (math.log2(bad / (bad + good)) - math.log2(bad_before / (bad_before + good_before)))
 
 
-def counts_by_range(rows: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
-    """Bad and good rows per feature and range, the number of its thresholds that a value reaches.
+def with_ranges(rows: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
+    """`rows` with `ranges`, which holds per feature the number of its thresholds that the value reaches."""
+    reached = lambda name: F.size(F.filter(F.lit(cuts[name]), lambda cut: cut <= feature(name)))
+    return rows.withColumn("ranges", F.struct(*(reached(name).alias(name) for name in cuts)))
 
-    Each task counts its own rows, so what it hands on is one row per range, however many it reads.
-    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-        import pandas as pd
+def counts_by_range(rows: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
+    """Bad and good rows per feature and range; ranges that `rows` already has are not worked out again.
 
-        held = {name: np.zeros((2, len(values) + 1), dtype="int64") for name, values in cuts.items()}
-        for batch in batches:
-            good = batch["good"].to_numpy(dtype="int64")
-            for name, counts in held.items():
-                np.add.at(counts, (good, np.searchsorted(cuts[name], batch[name], side="right")), 1)
-        for name, (bad, good) in held.items():
-            yield pd.DataFrame({"feature": name, "range": range(len(bad)), "bad": bad, "good": good})
+    Each task counts its own rows, so what it hands on is one count per range, however many it reads.
+    """
+    if "ranges" not in rows.columns:
+        rows = with_ranges(rows, cuts)
+
+    def counted(name: str) -> Column:
+        # A value per range and label. The counts are exact, as all of these values are tracked.
+        value, most = 2 * F.col("ranges")[name] + F.col("good").cast("int"), F.lit(2 * (len(cuts[name]) + 1))
+        return F.map_from_entries(F.call_function("approx_top_k", value, most, most))
+
+    def listed(name: str) -> Column:
+        count = lambda value: F.coalesce(F.element_at(name, value), F.lit(0).cast("long"))
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(len(cuts[name]))),
+            lambda at: F.struct(
+                F.lit(name).alias("feature"), at.alias("range"), count(2 * at).alias("bad"), count(2 * at + 1).alias("good")
+            ),
+        )
 
-    features = rows.select("good", *(feature(name).alias(name) for name in cuts))
-    return features.mapInPandas(count, "feature string, range int, bad long, good long")
+    return rows.agg(*(counted(name).alias(name) for name in cuts)).select(F.inline(F.flatten(F.array(*map(listed, cuts)))))
 
 
 def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition | None:
     """The condition that gains most on `rows`, from one count per feature and range of values."""
-    counts = (
-        counts_by_range(rows, cuts)
-        .groupBy("feature", "range")
-        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-        .collect()
-    )
+    counts = counts_by_range(rows, cuts).collect()
     best, most = None, 1e-9
     for name in FEATURES:
         held = {row.range: (row.bad, row.good) for row in counts if row.feature == name}
@@ -238,10 +240,13 @@ def learn_rules(statistics: DataFrame) -> list[Rule]:
     """
     labelled = statistics.where("good IS NOT NULL").select("good", *STATISTICS)
     # Rows are dealt by content, so that the rules do not depend on the order of the rows.
-    path = fresh_path(statistics.sparkSession, "labelled-statistics")
+    spark = statistics.sparkSession
+    path, ranges_path = fresh_path(spark, "labelled-statistics"), fresh_path(spark, "labelled-ranges")
     write_table(labelled.withColumn("held_back", F.pmod(F.xxhash64(*STATISTICS), F.lit(3)) == 0), path)
-    rows = read_table(statistics.sparkSession, path)
+    rows = read_table(spark, path)
     cuts, rules = _thresholds(rows), []
+    write_table(with_ranges(rows, cuts), ranges_path)
+    rows = read_table(spark, ranges_path)
     while len(rules) < MAX_RULES:
         rule: Rule = ()
         while len(rule) < MAX_CONDITIONS:

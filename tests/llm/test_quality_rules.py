@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from profilelake.llm.quality_rules import (
+    CUTS,
     FEATURES,
     STATISTICS,
     counts_by_range,
@@ -89,6 +90,26 @@ def test_tasks_hand_on_counts_and_not_rows(spark):
     assert +found == wanted
 
 
+def test_counts_are_exact_and_need_no_python_workers(spark, capsys):
+    # Made-up statistics whose features fill every range of as many thresholds as are ever tried.
+    rows = spark.range(0, 20_000, 1, 7).select(
+        (F.col("id") % 3 == 0).alias("good"),
+        *((1 + F.col("id") * (5 + i) % (90 + i)).alias(name) for i, name in enumerate(STATISTICS)),
+    )
+    cuts = {name: [(i + 1) / 16 for i in range(CUTS)] for name in FEATURES}
+    counts = counts_by_range(rows, cuts)
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Python" not in plan and "InPandas" not in plan and "InArrow" not in plan
+    found = {(row.feature, row.range): (row.bad, row.good) for row in counts.collect()}
+    assert len(found) == len(FEATURES) * (CUTS + 1)
+    wanted = Counter()
+    for row in rows.select("good", *(feature(name).alias(name) for name in FEATURES)).collect():
+        wanted.update((name, sum(row[name] >= cut for cut in cuts[name]), row.good) for name in FEATURES)
+    assert found == {key: (wanted[*key, False], wanted[*key, True]) for key in found}
+    assert sum(map(sum, found.values())) == 20_000 * len(FEATURES)
+
+
 def test_labels_of_one_kind_give_no_rules(spark):
     docs = spark.createDataFrame([(i, f"some words of text number {i} with ten words in all") for i in range(20)], "doc_id long, text string")
     for good in (True, False, None):
